@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import CI_SLICE_TOKEN, SilverOptions
+from tripmart.config import ACCEPTED_RIDER_TYPES, CI_SLICE_TOKEN, DURATION_RANGE, SilverOptions
 from tripmart.functions import (
     duration_seconds as _duration_seconds,
     flag_complete_trip as _flag_complete_trip,
@@ -25,9 +25,10 @@ from tripmart.functions import (
     safe_double,
     synthetic_ride_id as _synthetic_ride_id,
 )
+from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
-from tripmart.plans import conform, marts, silver
+from tripmart.plans import analysis, conform, marts, refresh, silver
 from tripmart.sources.tables import (
     GOLD_NAMESPACE,
     SILVER_NAMESPACE,
@@ -229,3 +230,99 @@ def station_net_flow_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 def top_routes_per_station(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return marts.top_routes_per_station(_silver(spark, root), k)
+
+
+# ---------------------------------------------------------------- checks
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_not_null(_trips(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_unique(read_input(spark, root, "trips_raw_current"), "ride_id")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_accepted_values(_trips(spark, root), "rider_type", ACCEPTED_RIDER_TYPES)
+
+
+def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    lo, hi = DURATION_RANGE
+    return (checks.check_accepted_range(_trips(spark, root), "trip_duration_seconds", lo, hi)
+            .select("ride_id", "source_file", "trip_duration_seconds"))
+
+
+def check_started_before_ended(spark: SparkSession, root: str) -> DataFrame:
+    return (checks.check_started_before_ended(_trips(spark, root))
+            .select("ride_id", "source_file", "started_at", "ended_at"))
+
+
+def check_net_flow_arithmetic(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_net_flow_arithmetic(marts.station_net_flow(_silver(spark, root)))
+
+
+def check_totals_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    return checks.check_totals_reconcile(s, marts.trips_by_station_hour(s))
+
+
+def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Rebuild silver and the marts, then run all 40 checks on the stored tables."""
+    legacy, current = raw_tables(spark, root)
+    tables = refresh.rebuild_silver_and_marts(Lakehouse(spark), legacy, current)
+    return refresh.check_tables(tables, as_of)
+
+
+def global_totals(spark: SparkSession, root: str) -> DataFrame:
+    legacy, current = raw_tables(spark, root)
+    return analysis.global_totals(legacy, current, silver.silver_trips(legacy, current))
+
+
+# ---------------------------------------------------------------- analyses
+
+def bronze_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.bronze_duplicate_report(_trips(spark, root))
+
+
+def synthetic_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.synthetic_id_collisions(read_input(spark, root, "trips_raw_legacy"))
+
+
+def station_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Track station names and store them as the station dimension table."""
+    return Lakehouse(spark).overwrite(analysis.station_name_history(_silver(spark, root)),
+                                      GOLD_NAMESPACE, "station_name_history")
+
+
+def station_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.station_name_conflicts(_silver(spark, root))
+
+
+def monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    legacy, current = raw_tables(spark, root)
+    return analysis.monthly_reconciliation(legacy, current, silver.silver_trips(legacy, current))
+
+
+def duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.duration_quantiles_approx(_silver(spark, root))
+
+
+def daily_active_bikes_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_active_bikes_approx(_silver(spark, root))
+
+
+def bike_rebalancing_moves(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.bike_rebalancing_moves(_silver(spark, root))
+
+
+def over_24h_trips(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.over_24h_trips(_silver(spark, root))
+
+
+def ride_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.ride_corrections(_trips(spark, root))
+
+
+def reload_idempotence(spark: SparkSession, root: str, reload_time=None) -> DataFrame:
+    legacy, current = raw_tables(spark, root)
+    return refresh.reload_idempotence(Lakehouse(spark), legacy, current, reload_time)
