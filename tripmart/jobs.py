@@ -9,6 +9,10 @@ what they stored, read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
 from tripmart.plans import analysis, conform, marts, refresh, silver
+from tripmart.session import lake_root
+from tripmart.sources import archives, bronze, landing
 from tripmart.sources.tables import (
     GOLD_NAMESPACE,
     SILVER_NAMESPACE,
@@ -50,8 +56,19 @@ def _silver(spark: SparkSession, root: str, opts: SilverOptions = SilverOptions(
     return silver.silver_trips(legacy, current, opts)
 
 
-def _publish_mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return Lakehouse(spark).overwrite(df, GOLD_NAMESPACE, name)
+def _lake(spark: SparkSession, root: str) -> Lakehouse:
+    """The lake of one input root: tables built from different inputs never mix."""
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return Lakehouse(spark, os.path.join(lake_root(spark), f"inputs-{digest}"))
+
+
+def _publish_mart(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
+    return _lake(spark, root).overwrite(df, GOLD_NAMESPACE, name)
+
+
+def _archive_inputs(spark: SparkSession, root: str):
+    return (read_input(spark, root, "archive_objects"), read_input(spark, root, "archive_members"),
+            read_input(spark, root, "landing_lines"))
 
 
 # ---------------------------------------------------------------- conformed trips
@@ -175,26 +192,26 @@ def recode_rider_type(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and overwrite the stored silver table."""
-    return Lakehouse(spark).overwrite(_silver(spark, root), SILVER_NAMESPACE, "silver_trips")
+    return _lake(spark, root).overwrite(_silver(spark, root), SILVER_NAMESPACE, "silver_trips")
 
 
 def silver_trips_keep_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Silver keeping trips without a station, stored as its own table variant."""
     df = _silver(spark, root, SilverOptions(keep_incomplete=True))
-    return Lakehouse(spark).overwrite(df, SILVER_NAMESPACE, "silver_trips_keep_incomplete")
+    return _lake(spark, root).overwrite(df, SILVER_NAMESPACE, "silver_trips_keep_incomplete")
 
 
 def ci_slice_build(spark: SparkSession, root: str, token: str = CI_SLICE_TOKEN,
                    namespace: str = "ci_silver") -> DataFrame:
     """One month of silver, written to a separate test namespace."""
     df = _silver(spark, root, SilverOptions(slice_token=token))
-    return Lakehouse(spark).overwrite(df, namespace, "silver_trips")
+    return _lake(spark, root).overwrite(df, namespace, "silver_trips")
 
 
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the newest copies that silver drops."""
     legacy, current = raw_tables(spark, root)
-    return Lakehouse(spark).overwrite(silver.rejected_trips(legacy, current),
+    return _lake(spark, root).overwrite(silver.rejected_trips(legacy, current),
                                       SILVER_NAMESPACE, "rejected_trips")
 
 
@@ -207,25 +224,28 @@ def silver_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def trips_by_station_hour(spark: SparkSession, root: str) -> DataFrame:
     return _publish_mart(spark, marts.trips_by_station_hour(_silver(spark, root)),
-                         "trips_by_station_hour")
+                         "trips_by_station_hour", root)
 
 
 def member_vs_casual(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_mart(spark, marts.member_vs_casual(_silver(spark, root)), "member_vs_casual")
+    return _publish_mart(spark, marts.member_vs_casual(_silver(spark, root)),
+                         "member_vs_casual", root)
 
 
 def popular_routes(spark: SparkSession, root: str) -> DataFrame:
-    stored = _publish_mart(spark, marts.popular_routes(_silver(spark, root)), "popular_routes")
+    stored = _publish_mart(spark, marts.popular_routes(_silver(spark, root)),
+                           "popular_routes", root)
     return marts.sort_by_count(stored)
 
 
 def station_net_flow(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_mart(spark, marts.station_net_flow(_silver(spark, root)), "station_net_flow")
+    return _publish_mart(spark, marts.station_net_flow(_silver(spark, root)),
+                         "station_net_flow", root)
 
 
 def station_net_flow_by_id(spark: SparkSession, root: str) -> DataFrame:
     return _publish_mart(spark, marts.station_net_flow_by_id(_silver(spark, root)),
-                         "station_net_flow_by_id")
+                         "station_net_flow_by_id", root)
 
 
 def top_routes_per_station(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -239,7 +259,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_unique(read_input(spark, root, "trips_raw_current"), "ride_id")
+    return checks.check_unique(read_input(spark, root, "trips_raw_current", root), "ride_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +289,7 @@ def check_totals_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Rebuild silver and the marts, then run all 40 checks on the stored tables."""
     legacy, current = raw_tables(spark, root)
-    tables = refresh.rebuild_silver_and_marts(Lakehouse(spark), legacy, current)
+    tables = refresh.rebuild_silver_and_marts(_lake(spark, root), legacy, current)
     return refresh.check_tables(tables, as_of)
 
 
@@ -290,7 +310,7 @@ def synthetic_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def station_name_history(spark: SparkSession, root: str) -> DataFrame:
     """Track station names and store them as the station dimension table."""
-    return Lakehouse(spark).overwrite(analysis.station_name_history(_silver(spark, root)),
+    return _lake(spark, root).overwrite(analysis.station_name_history(_silver(spark, root)),
                                       GOLD_NAMESPACE, "station_name_history")
 
 
@@ -325,4 +345,92 @@ def ride_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_idempotence(spark: SparkSession, root: str, reload_time=None) -> DataFrame:
     legacy, current = raw_tables(spark, root)
-    return refresh.reload_idempotence(Lakehouse(spark), legacy, current, reload_time)
+    return refresh.reload_idempotence(_lake(spark, root), legacy, current, reload_time)
+
+
+# ---------------------------------------------------------------- archives and landing
+
+def month_key(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return archives.member_month_keys(objects, members)
+
+
+def route_archive_members(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return archives.route_archive_members(objects, members).select(
+        "member_id", "archive", "month_key", "skip_reason")
+
+
+def expand_yearly_archives(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return archives.expand_yearly_archives(objects, members)
+
+
+def expand_monthly_archives(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return archives.expand_monthly_archives(objects, members)
+
+
+def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return archives.archive_coverage(objects, members)
+
+
+def combine_month_csvs(spark: SparkSession, root: str) -> DataFrame:
+    return landing.combine_month_csvs(*_archive_inputs(spark, root))
+
+
+def normalize_header(spark: SparkSession, root: str) -> DataFrame:
+    _, _, lines = _archive_inputs(spark, root)
+    return landing.normalize_header(lines)
+
+
+def audit_headers(spark: SparkSession, root: str) -> DataFrame:
+    return landing.audit_headers(*_archive_inputs(spark, root))
+
+
+def malformed_landing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed data lines into ``landing.malformed_records``."""
+    df = landing.malformed_landing_records(*_archive_inputs(spark, root))
+    return _lake(spark, root).overwrite(df, "landing", "malformed_records")
+
+
+def scan_raw_csv(spark: SparkSession, root: str) -> DataFrame:
+    return landing.scan_raw_csv(*_archive_inputs(spark, root), era="current")
+
+
+def scan_by_era(spark: SparkSession, root: str) -> DataFrame:
+    objects, members, _ = _archive_inputs(spark, root)
+    return landing.scan_by_era(objects, members)
+
+
+def archives_to_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land one CSV file per month and store the archive coverage report."""
+    lake = _lake(spark, root)
+    return bronze.archives_to_landing(*_archive_inputs(spark, root), lake)
+
+
+def landing_to_bronze(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
+                      abort_on_mismatch: bool = False) -> DataFrame:
+    """Audit headers, land the archives, append both raw tables; returns the
+    current-era rows appended."""
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
+    lake = _lake(spark, root)
+    objects, members, lines = _archive_inputs(spark, root)
+    audit = lake.overwrite(landing.audit_headers(objects, members, lines), "landing", "header_audit")
+    if abort_on_mismatch and audit.limit(1).count() > 0:
+        raise ValueError("header audit found files whose header does not match their era")
+    landing_root = lake.path("landing", "months")
+    bronze.archives_to_landing(objects, members, lines, lake, landing_root)
+    loaded = bronze.load_raw(spark, lake, landing_root, run_time)
+    return loaded["current"][0]
+
+
+def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
+                  as_of=None) -> DataFrame:
+    """Land, load raw, rebuild silver and marts, and report all checks."""
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
+    lake = _lake(spark, root)
+    legacy, current = raw_tables(spark, root)
+    refresh.seed_raw_tables(lake, legacy, current)
+    return refresh.daily_refresh(lake, *_archive_inputs(spark, root), run_time, as_of)

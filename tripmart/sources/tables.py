@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import ensure_session_settings, lake_root
+from tripmart.session import ensure_checkpoint_dir, ensure_session_settings, lake_root
 
 RAW_NAMESPACE = "bronze"
 SILVER_NAMESPACE = "silver"
@@ -21,6 +21,7 @@ GOLD_NAMESPACE = "gold"
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Input table ``name`` stored as ``<root>/<name>.parquet``."""
     ensure_session_settings(spark)
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
