@@ -33,7 +33,7 @@ from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
 from tripmart.plans import analysis, conform, marts, refresh, silver
-from tripmart.session import lake_root
+from tripmart.session import fresh_name, lake_root
 from tripmart.sources import archives, bronze, landing
 from tripmart.sources.tables import (
     GOLD_NAMESPACE,
@@ -434,3 +434,44 @@ def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None
     legacy, current = raw_tables(spark, root)
     refresh.seed_raw_tables(lake, legacy, current)
     return refresh.daily_refresh(lake, *_archive_inputs(spark, root), run_time, as_of)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_lake(spark: SparkSession, root: str, job: str) -> Lakehouse:
+    """A folder of its own for one run of a streaming job."""
+    return Lakehouse(spark, _lake(spark, root).path("stream_runs", fresh_name(job)))
+
+
+def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archives, then take the landed files with a file stream.
+
+    The stream runs twice: the second run resumes from its checkpoint and
+    takes nothing again.  Returns the current-era rows the stream appended."""
+    from tripmart.streaming.bronze_stream import BronzeStream
+    lake = _stream_lake(spark, root, "bronze-stream")
+    landing_root = lake.path("landing", "months")
+    bronze.archives_to_landing(*_archive_inputs(spark, root), lake, landing_root)
+    stream = BronzeStream(lake, landing_root)
+    stream.run_available(max_files_per_trigger=25)
+    stream.run_available(max_files_per_trigger=25)
+    return stream.read("current")
+
+
+def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge both raw tables, read as append-only streams, into silver."""
+    from tripmart.schemas import CURRENT_RAW_SCHEMA, LEGACY_RAW_SCHEMA
+    from tripmart.streaming.silver_merge import SilverMerge
+    merge = SilverMerge(_stream_lake(spark, root, "silver-merge"))
+    for era, schema in (("legacy", LEGACY_RAW_SCHEMA), ("current", CURRENT_RAW_SCHEMA)):
+        path = os.path.join(root, f"trips_raw_{era}.parquet")
+        merge.start(era, path, schema).awaitTermination()
+    return merge.read()
+
+
+def station_hour_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per station and hour maintained from the current raw stream."""
+    from tripmart.streaming.station_hour import StationHourStream
+    stream = StationHourStream(_stream_lake(spark, root, "station-hour"))
+    stream.start(os.path.join(root, "trips_raw_current.parquet")).awaitTermination()
+    return stream.read()
