@@ -13,7 +13,8 @@ NAMES = sorted(oracle_queries())
 def test_job_matches_reference_sql(spark, root_small, name):
     df = getattr(jobs, name)(spark, root_small)
     n = compare_with_sql(df, oracle_queries()[name], root_small, name)
-    assert n > 0
+    # Checks may rightly find nothing; every other job returns rows here.
+    assert n > 0 or name.startswith("check_")
 
 
 def test_mart_totals_equal_eligible_rows(spark, root_small):
