@@ -27,7 +27,7 @@ def one(spark, expr, value, schema="v string"):
 
 
 MONTH_CASES = [
-    ("202001-citibike-tripdata", "2020", "202001"), ("1_January", "2016", "201601"),
+    ("202001-bikeshare-tripdata", "2020", "202001"), ("1_January", "2016", "201601"),
     ("12_December", "2018", "201812"), ("readme", "2016", None), ("1_jaNUAry", "2016", "201601"),
     ("13_Nonexistent", "2016", None), ("05_May", "2019", "201905"), ("", "2016", None),
     ("January", "2016", None), ("3_April", "2016", "201604"), ("13_March", "2016", "201603"),
