@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.session import ensure_checkpoint_dir, fresh_name
 
 SLICE_BYTES = 8 << 20
+BROADCAST_ROWS = 1_000_000
 
 # The characters that separate words: space, tab, newline, VT, FF and CR.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -80,3 +81,12 @@ def sample_rows(df: DataFrame, key: str, limit: int, seed: int = 11) -> DataFram
     """About ``limit`` rows (all, if fewer), chosen by a hash of ``key``; for fitting models."""
     total = df.count()
     return df if total <= limit else df.where(uniform(F.col(key), seed) < limit / total)
+
+
+def broadcast_if_few(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked to be sent to all tasks if it has few rows, else as it is.
+
+    For narrow, stored tables: a million rows of two numbers take some 20 MB. Larger
+    ones are joined by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

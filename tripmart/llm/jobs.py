@@ -11,6 +11,7 @@ from tripmart.llm import (
     fertility_rules,
     language_id,
     neighbour_quality,
+    ngram_join,
     piece_encoding,
     secret_scan,
     source_mixing,
@@ -112,3 +113,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five rows most similar to every fiftieth embedding, searched among all rows."""
     vectors = top_matches.integer_vectors(_table(spark, root, "embeddings"))
     return top_matches.top_matches(vectors, F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of near-duplicate documents, with each document's number of links."""
+    return ngram_join.similar_texts(_table(spark, root, "documents"))

@@ -166,3 +166,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     return map_slices(docs.select(key, F.col(text).cast("string").alias("text")), label,
                       f"`{key}` {kind}, lang_pred string, score double, "
                       "spans array<struct<start:long,end:long,lang:string>>")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` whose text has a language, with ``lang`` set to it; other columns stay."""
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            found = [x for x, _, _ in label_texts([x or "" for x in batch.column(text).to_pylist()], model)]
+            field = batch.schema.field(lang)
+            yield batch.set_column(lang, field, pa.array(found, field.type)).filter(
+                pa.array([x != UNKNOWN for x in found]))
+
+    return docs.mapInArrow(run, docs.schema)

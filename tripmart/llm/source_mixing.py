@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import WORD_PATTERN, store, uniform
+from tripmart.llm.batches import WORD_PATTERN, broadcast_if_few, store, uniform
 
 RANK_BITS = 40
 PART_BITS = 10
@@ -118,6 +118,6 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, with the columns of ``docs``."""
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn(
+    copies = store(mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"), "copies")
+    return docs.join(broadcast_if_few(copies), "doc_id").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
