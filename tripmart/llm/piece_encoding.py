@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -25,11 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import map_slices
+from tripmart.llm.recent import Recent, relax_collector
 
 SPACE = "▁"
-WORDS_KEPT = 250_000
+WORDS_KEPT = 200_000
+PARTS_KEPT = 300_000
 PAIRS_KEPT = 500_000
 
+_PART = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}+|[\W\d_]")
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -73,7 +77,10 @@ class PieceEncoder:
         automaton.make_automaton()
         self.matches = automaton.iter
         self.letters = frozenset(piece for piece in self.ids if len(piece) == 1)
-        self.words = _Words(self)
+        # Neighbouring characters within pieces: words are cut between any others.
+        self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.parts = Recent(lambda x: array("i", self.encode_word(x)).tobytes(), PARTS_KEPT)
+        self.words = Recent(self._encode_parts, WORDS_KEPT)
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging leaves of a short text: best rank first, then leftmost."""
@@ -96,6 +103,16 @@ class PieceEncoder:
         self.fits[piece][before] = found
         return found
 
+    def _encode_parts(self, word: str) -> bytes:
+        """Ids of a word with a space before it, from its letters and its other characters."""
+        if word.isalpha():
+            return self.parts[SPACE + word]
+        parts = _PART.findall(SPACE + word)
+        for a, b in zip(parts, parts[1:], strict=False):
+            if a[-1] + b[0] in self.joined:
+                return self.parts[SPACE + word]
+        return b"".join(map(self.parts.__getitem__, parts))
+
     def encode_word(self, word: str) -> list[int]:
         """The ids of a text with spaces at its start only."""
         if not self.letters.issuperset(word):
@@ -113,8 +130,7 @@ class PieceEncoder:
             piece = last[at]
             ids.append(self.ids[piece])
             at -= len(piece)
-        ids.reverse()
-        return ids
+        return ids[::-1]
 
     def units(self, text: str) -> list[str]:
         """The text's words, each with the spaces before it (written without the first one)."""
@@ -136,25 +152,6 @@ class PieceEncoder:
         return data.decode("utf-8", "one_by_one")
 
 
-class _Words(dict):
-    """Ids of recent words as int32 bytes. When full, it keeps the words used since last time."""
-
-    def __init__(self, encoder: PieceEncoder):
-        super().__init__()
-        self.encoder = encoder
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        if (found := self.older.get(word)) is None:
-            found = np.array(self.encoder.encode_word(SPACE + word), np.int32).tobytes()
-        if len(self) >= WORDS_KEPT:
-            self.older = dict(self)
-            self.clear()
-        if len(word) <= 64:
-            self[word] = found
-        return found
-
-
 def _runs(word: str, letters: frozenset[str]) -> list[tuple[bool, str]]:
     """The word cut into runs of known and unknown characters."""
     runs: list[tuple[bool, str]] = []
@@ -176,6 +173,7 @@ codecs.register_error("one_by_one", _one_by_one)
 @lru_cache(maxsize=2)
 def encoder_of(model: bytes) -> PieceEncoder:
     """The encoder of a model, built once in each Python process."""
+    relax_collector()
     return PieceEncoder(model)
 
 

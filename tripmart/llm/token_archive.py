@@ -8,77 +8,89 @@ A block holds the ids of whole documents, about a million, coded by
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripmart.llm.batches import map_slices, sliced, store
 from tripmart.llm.piece_encoding import read_model
 from tripmart.llm.range_coding import FrequencyTable, decode_block, encode_block
+from tripmart.llm.recent import Recent, relax_collector
 
 BLOCK_IDS = 1 << 20
 PARTITION_IDS = 1 << 22
-WORDS_KEPT = 300_000
+WORDS_KEPT = 400_000
+PARTS_KEPT = 250_000
 
 BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids binary, doc_known binary, "
           "lengths binary, payload binary")
 _BEFORE_SPACE = re.compile(r" (?:\s|$)")
+# The split pattern of byte-level vocabularies.
+_PATTERN = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Byte-level vocabularies spell bytes that can be seen as themselves, others from U+0100 on.
+_SEEN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLING = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SEEN)}
 
 
 class WordTokenizer:
-    """A byte-level tokenizer that looks up the ids of words it has met lately.
+    """A byte-level BPE tokenizer that looks up the ids of words it has met lately.
 
     Its split pattern always cuts before a space that a visible character follows.
-    Texts with other spaces go through the tokenizer whole.
+    Words new to the table are split by the pattern, and the tokenizer's model merges
+    each part. Texts with other spaces go through the tokenizer whole.
     """
 
     def __init__(self, definition: bytes):
         self.library = Tokenizer.from_buffer(definition)
         self.library.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        size = self.library.get_vocab_size()
-        self.spaced = np.zeros(size, bool)
-        self.spaced[[i for t, i in self.library.get_vocab().items() if t.startswith("Ġ")]] = True
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
+        if json.loads(definition)["normalizer"] or not isinstance(self.library.pre_tokenizer, ByteLevel):
+            raise ValueError("not a plain byte-level tokenizer")
+        self.merge = self.library.model.tokenize
+        self.parts = Recent(self._merge, PARTS_KEPT)
+        self.words = Recent(self._split, WORDS_KEPT)
+
+    def _merge(self, part: str) -> bytes:
+        plain = part.isascii() and part[1:].isalpha() and part[0] == " "
+        spelled = "Ġ" + part[1:] if plain else part.encode().decode("latin-1").translate(_SPELLING)
+        return array("I", [x.id for x in self.merge(spelled)]).tobytes()
+
+    def _split(self, word: str) -> bytes:
+        """Ids of a word with a space before it."""
+        if word.isalpha():
+            return self.parts[" " + word]
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.parts[" " + word[:-1]] + self.parts[word[-1]]
+        return b"".join(map(self.parts.__getitem__, _PATTERN.findall(" " + word)))
+
+    def whole(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            some = words[at : at + 20_000]
-            data = self._whole([" " + " ".join(some)])[0]
-            starts = np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)]).tolist()
-            if len(starts) != len(some):
-                self.words.update(zip(some, self._whole([" " + x for x in some]), strict=True))
-                continue
-            starts.append(len(data) // 4)
-            self.words.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, starts, starts[1:], strict=False))
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [[] if _BEFORE_SPACE.search(x) else x.split(" ") for x in texts]
-        new = set().union(*(x[1:] for x in split)) - self.words.keys()
-        if len(self.words) + len(new) > WORDS_KEPT:
-            self.words.clear()
-            new = set().union(*(x[1:] for x in split))
-        self._learn(list(new))
-        heads = self._whole([x[0] if x else text for x, text in zip(split, texts, strict=True)])
+        split = [None if _BEFORE_SPACE.search(x) else x.split(" ") for x in texts]
+        heads = self.whole([text if x is None else x[0] for x, text in zip(split, texts, strict=True)])
         known = self.words.__getitem__
-        return [head + b"".join(map(known, x[1:])) for head, x in zip(heads, split, strict=True)]
+        return [head + b"".join(map(known, x[1:])) if x else head for head, x in zip(heads, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: bytes) -> WordTokenizer:
+    relax_collector()
     return WordTokenizer(definition)
 
 
