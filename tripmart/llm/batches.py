@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.session import ensure_checkpoint_dir, fresh_name
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 BROADCAST_ROWS = 1_000_000
 
 # The characters that separate words: space, tab, newline, VT, FF and CR.

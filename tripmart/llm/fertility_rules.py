@@ -43,9 +43,15 @@ _SYMBOLS = "#*$%&|<>"
 
 def repeated_words(words: list[str], window: int = WINDOW) -> int:
     """Words inside windows that occur twice or more in the list, the first one included."""
-    grams = list(zip(*(words[i:] for i in range(window)), strict=False))
-    if len(set(grams)) == len(grams):
+    if len(words) <= window:
+        return 0
+    # Equal windows have equal sums of hashes; most texts have no such pair.
+    hashes = np.fromiter(map(hash, words), np.int64, len(words))
+    size = len(words) - window + 1
+    sums = np.sort(sum(hashes[i : i + size] * (2 * i + 3) for i in range(window)))
+    if (sums[1:] != sums[:-1]).all():
         return 0
+    grams = list(zip(*(words[i:] for i in range(window)), strict=False))
     counts = Counter(grams)
     covered = end = 0
     for start, gram in enumerate(grams):

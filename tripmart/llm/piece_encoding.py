@@ -29,8 +29,8 @@ from tripmart.llm.batches import map_slices
 from tripmart.llm.recent import Recent, relax_collector
 
 SPACE = "▁"
-WORDS_KEPT = 200_000
-PARTS_KEPT = 300_000
+WORDS_KEPT = 150_000
+PARTS_KEPT = 150_000
 PAIRS_KEPT = 500_000
 
 _PART = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}+|[\W\d_]")
