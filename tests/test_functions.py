@@ -26,13 +26,12 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("o")).first()["o"]
 
 
+# Each form a month can be named in, and near misses.
 MONTH_CASES = [
-    ("202001-bikeshare-tripdata", "2020", "202001"), ("1_January", "2016", "201601"),
-    ("12_December", "2018", "201812"), ("readme", "2016", None), ("1_jaNUAry", "2016", "201601"),
-    ("13_Nonexistent", "2016", None), ("05_May", "2019", "201905"), ("", "2016", None),
-    ("January", "2016", None), ("3_April", "2016", "201604"), ("13_March", "2016", "201603"),
-    ("7_Jully", "2016", "201607"), ("999999x", "2016", "999999"), ("2016-trips", "2016", None),
-    ("01 - January", "2018", "201801"), ("8_August.zip", "2016", "201608"),
+    ("2_February", "2017", "201702"), ("02_February", "2017", "201702"),
+    ("11 - November", "2015", "201511"), ("4_October", "2017", "201710"),
+    ("6_Jnue", "2019", "201906"), ("202211-trips_3", "2022", "202211"),
+    ("notes", "2017", None), ("October", "2017", None),
 ]
 
 

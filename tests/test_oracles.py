@@ -46,12 +46,10 @@ def test_quality_report_has_forty_checks(spark, root_small):
     assert len(rows) == 40
     keys = {(r["model"], r["check_name"], r["column_name"]) for r in rows}
     assert len(keys) == 40
-    failing = {k for k, r in zip(keys, rows) if r["failures"]}
     by_key = {(r["model"], r["check_name"], r["column_name"]): r["failures"] for r in rows}
     assert by_key[("station_net_flow", "net_flow_arithmetic", None)] == 0
     assert by_key[("trips_by_station_hour", "totals_reconcile", None)] == 0
     assert by_key[("silver_trips", "unique", "ride_id")] == 0
-    assert failing is not None
 
 
 def test_reload_changes_no_mart(spark, root_small):

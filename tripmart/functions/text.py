@@ -9,8 +9,8 @@ BOM = "\ufeff"
 
 # One CSV field, anchored at a field start: a quoted field (a doubled quote
 # inside is one quote, text after the closing quote is kept), or plain text
-# up to the next comma.
-CSV_FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*"?[^,]*|[^,]*)'
+# up to the next comma. Possessive repeats keep long fields off the stack.
+CSV_FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+)'
 
 
 def decode_utf8(line_bytes) -> Column:
@@ -26,7 +26,7 @@ def is_valid_utf8_bytes(line_bytes) -> Column:
 
 def drop_final_cr(text) -> Column:
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(t, "\r$", "")
+    return F.regexp_replace(t, r"\r\z", "")
 
 
 def drop_leading_bom(text) -> Column:
@@ -35,8 +35,8 @@ def drop_leading_bom(text) -> Column:
 
 
 def _unquote_field(f: Column) -> Column:
-    quoted = F.regexp_extract(f, r'^"((?:[^"]|"")*)"?(.*)$', 1)
-    trailer = F.regexp_extract(f, r'^"((?:[^"]|"")*)"?(.*)$', 2)
+    quoted = F.regexp_extract(f, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$', 1)
+    trailer = F.regexp_extract(f, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$', 2)
     return F.when(f.startswith('"'),
                   F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), trailer)).otherwise(f)
 

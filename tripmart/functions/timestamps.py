@@ -25,16 +25,18 @@ def _col(c) -> Column:
 def format_shape(fmt: str) -> str:
     """A regex every text the datetime pattern ``fmt`` accepts must match.
 
-    Pattern letters become runs of digits and other characters stay literal;
+    A single pattern letter takes one or two digits, a repeated one as many as it
+    has letters, a fraction any number; other characters stay literal;
     the regex is never stricter than the pattern, so it only spares parse
     attempts that would fail (each failed attempt costs an exception)."""
     out, i = [], 0
     while i < len(fmt):
         ch = fmt[i]
         if ch.isalpha():
+            start = i
             while i < len(fmt) and fmt[i] == ch:
                 i += 1
-            out.append(r"\d+")
+            out.append(r"\d+" if ch == "S" else r"\d{1,2}" if i - start == 1 else rf"\d{{{i - start}}}")
             continue
         if ch == "'":
             j = fmt.index("'", i + 1)

@@ -32,7 +32,7 @@ from tripmart.functions import (
 from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
-from tripmart.plans import analysis, conform, marts, refresh, silver
+from tripmart.plans import analysis, conform, demand, marts, refresh, silver
 from tripmart.session import fresh_name, lake_root
 from tripmart.sources import archives, bronze, landing
 from tripmart.sources.tables import (
@@ -252,6 +252,21 @@ def top_routes_per_station(spark: SparkSession, root: str, k: int = 5) -> DataFr
     return marts.top_routes_per_station(_silver(spark, root), k)
 
 
+def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average departures per station, weekday and hour."""
+    return demand.hourly_demand_profile(_silver(spark, root))
+
+
+def route_duration_outliers(spark: SparkSession, root: str, factor: float = 3) -> DataFrame:
+    """Trips far slower than usual on their route in that month."""
+    return demand.route_duration_outliers(_silver(spark, root), factor)
+
+
+def station_daily_balance_alerts(spark: SparkSession, root: str, min_days: int = 3) -> DataFrame:
+    """Runs of days on which a station lost bikes."""
+    return demand.station_daily_balance_alerts(marts.station_net_flow_by_id(_silver(spark, root)), min_days)
+
+
 # ---------------------------------------------------------------- checks
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -413,17 +428,16 @@ def archives_to_landing(spark: SparkSession, root: str) -> DataFrame:
 def landing_to_bronze(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
                       abort_on_mismatch: bool = False) -> DataFrame:
     """Audit headers, land the archives, append both raw tables; returns the
-    current-era rows appended."""
+    current-era rows appended, as stored."""
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     lake = _lake(spark, root)
     objects, members, lines = _archive_inputs(spark, root)
     audit = lake.overwrite(landing.audit_headers(objects, members, lines), "landing", "header_audit")
     if abort_on_mismatch and audit.limit(1).count() > 0:
         raise ValueError("header audit found files whose header does not match their era")
-    landing_root = lake.path("landing", "months")
+    landing_root = lake.path("landing", f"months-{bronze.load_name(run_time)}")
     bronze.archives_to_landing(objects, members, lines, lake, landing_root)
-    loaded = bronze.load_raw(spark, lake, landing_root, run_time)
-    return loaded["current"][0]
+    return bronze.load_raw(spark, lake, landing_root, run_time)["current"]
 
 
 def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
@@ -432,8 +446,7 @@ def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     lake = _lake(spark, root)
     legacy, current = raw_tables(spark, root)
-    refresh.seed_raw_tables(lake, legacy, current)
-    return refresh.daily_refresh(lake, *_archive_inputs(spark, root), run_time, as_of)
+    return refresh.daily_refresh(lake, *_archive_inputs(spark, root), legacy, current, run_time, as_of)
 
 
 # ---------------------------------------------------------------- streaming

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,15 @@ def archives_to_landing(objects: DataFrame, members: DataFrame, lines: DataFrame
     return month_summary(routed, numbered)
 
 
-def scan_landed(spark: SparkSession, landing_root: str, era: str) -> DataFrame:
+def scan_landed(spark: SparkSession, landing_root: str, era: str,
+                years: tuple[int, ...] | None = None) -> DataFrame:
     """Landed files of one era bound by position to its all-string schema.
 
     Header lines are skipped, empty lines ignored, short records padded with
     NULL and long ones cut; the year folders prune the scan."""
     schema = all_string_schema([table_column_name(c) for c in ERA_COLUMNS[era]])
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(landing_root)
-    return (df.filter(F.col("year").isin(list(ERA_YEARS[era])))
+    return (df.filter(F.col("year").isin(list(years or ERA_YEARS[era])))
               .select(*schema.fieldNames(), F.col("_metadata.file_path").alias("source_file")))
 
 
@@ -93,23 +95,29 @@ def add_lineage(df: DataFrame, era: str, ingestion_text: str | Column) -> DataFr
     return df.withColumn("ingestion_timestamp", stamp).withColumn("schema_era", F.lit(era))
 
 
-def landing_exists(spark: SparkSession, landing_root: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(landing_root)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def load_name(run_time: _dt.datetime) -> str:
+    """The name under which a run's landing and its loads are stored."""
+    return re.sub(r"[^0-9A-Za-z]+", "-", iso_utc(run_time)).strip("-")
 
 
-def load_raw(spark: SparkSession, lake: Lakehouse, landing_root: str,
-             run_time: _dt.datetime) -> dict[str, tuple[DataFrame, int]]:
-    """Append each era's landed records to its raw table.
+def load_raw(spark: SparkSession, lake: Lakehouse, landing_root: str, run_time: _dt.datetime,
+             years: dict[str, tuple[int, ...]] | None = None) -> dict[str, DataFrame]:
+    """Append each era's landed records to its raw table; returns the rows as stored.
 
-    The row count of each era is observed during the write itself (no second
-    scan).  Returns era -> (appended rows, count)."""
-    out = {}
-    stamp = iso_utc(run_time)
+    ``years`` says which years' files belong to which era. The row count of each era
+    is observed during the write itself and stored in ``ops.raw_loads``, with each
+    landed year that no era takes. Repeating a run replaces what it wrote before.
+    """
+    out, counts, years = {}, [], years or ERA_YEARS
+    stamp, load = iso_utc(run_time), load_name(run_time)
     for era, table in RAW_TABLES.items():
-        rows = add_lineage(scan_landed(spark, landing_root, era), era, stamp)
+        rows = add_lineage(scan_landed(spark, landing_root, era, years[era]), era, stamp)
         obs = Observation(f"rows_{era}")
-        lake.append(rows.observe(obs, F.count(F.lit(1)).alias("n")), RAW_NAMESPACE, table)
-        out[era] = (rows, int(obs.get.get("n", 0)))
+        out[era] = lake.put_load(rows.observe(obs, F.count(F.lit(1)).alias("n")), RAW_NAMESPACE, table, load)
+        counts.append((stamp, era, None, int(obs.get.get("n", 0))))
+    landed = spark.read.text(landing_root).select("year").distinct().collect()
+    taken = {y for some in years.values() for y in some}
+    counts += [(stamp, "left out", int(r["year"]), None) for r in landed if int(r["year"]) not in taken]
+    report = spark.createDataFrame(counts, "run_time string, era string, year int, n_rows bigint")
+    lake.put_load(report, "ops", "raw_loads", load)
     return out

@@ -164,8 +164,10 @@ def scan_raw_csv(objects: DataFrame, members: DataFrame, lines: DataFrame,
     """Landed records of one era bound by position to the fixed all-string schema."""
     columns = CURRENT_CSV_COLUMNS if era == "current" else LEGACY_CSV_COLUMNS
     recs = combine_month_csvs(objects, members, lines)
-    recs = recs.filter((F.col("record_no") >= 1) & (era_of_month("month_key") == era)
-                       & (F.size("fields") > 0))
+    # The current era has no end here.
+    year = F.substring("month_key", 1, 4).cast("int")
+    in_era = year >= min(CURRENT_YEARS) if era == "current" else year.isin(list(LEGACY_YEARS))
+    recs = recs.filter((F.col("record_no") >= 1) & in_era & (F.size("fields") > 0))
 
     def field(i: int) -> Column:
         v = F.try_element_at(F.col("fields"), F.lit(i + 1))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.session import ensure_checkpoint_dir, ensure_session_settings, lake_root
 
@@ -48,10 +49,12 @@ class Lakehouse:
 
     def _register(self, namespace: str, name: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+        # The name always leads to the latest build and shows its columns; dropping an
+        # external table leaves its files alone.
+        self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet "
-            f"LOCATION '{self.path(namespace, name)}'")
-        self.spark.catalog.refreshTable(f"`{namespace}`.`{name}`")
+            f"CREATE TABLE `{namespace}`.`{name}` USING parquet "
+            f"OPTIONS (mergeSchema 'true') LOCATION '{self.path(namespace, name)}'")
 
     def overwrite(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Fully replace a stored table and return it read back."""
@@ -66,11 +69,16 @@ class Lakehouse:
         self._register(namespace, name)
         return self.read(namespace, name)
 
+    def put_load(self, df: DataFrame, namespace: str, name: str, load: str) -> DataFrame:
+        """Append one load to a table; writing the same load again replaces it."""
+        df.write.mode("overwrite").parquet(os.path.join(self.path(namespace, name), f"load={load}"))
+        self._register(namespace, name)
+        return self.read_loads(namespace, name, load)
+
+    def read_loads(self, namespace: str, name: str, load: str | None = None) -> DataFrame:
+        """All loads of a table, or one of them."""
+        rows = self.read(namespace, name)
+        return (rows if load is None else rows.filter(F.col("load") == load)).drop("load")
+
     def read(self, namespace: str, name: str) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(namespace, name))
-
-    def publish_view(self, df: DataFrame, namespace: str, name: str) -> str:
-        """Publish a DataFrame as a view; the name is ``<namespace>_<name>``."""
-        view = f"{namespace}_{name}"
-        df.createOrReplaceTempView(view)
-        return view

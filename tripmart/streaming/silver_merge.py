@@ -40,43 +40,40 @@ class SilverMerge:
     def state_path(self) -> str:
         return self.lake.path("streams", f"{self.name}_latest")
 
-    @property
-    def silver_path(self) -> str:
-        return self.lake.path("streams", f"{self.name}_silver")
-
     def checkpoint(self, era: str) -> str:
         return self.lake.path("streams", f"{self.name}_{era}_offsets")
 
-    def merge(self, trips: DataFrame) -> DataFrame:
-        """Apply conformed trips; returns the changed rides' old and new silver
-        rows as (side, silver columns) for downstream incremental marts."""
+    def _silver(self, latest: DataFrame) -> DataFrame:
+        """Silver rows of the newest copies; a ride whose newest copy is invalid has none."""
+        return add_flags(latest.filter(all_rules_pass(self.opts)), self.opts).select(*SILVER_COLUMNS)
+
+    def merge(self, trips: DataFrame, on_change=None, batch_id: int = 0) -> None:
+        """Apply conformed trips to the newest copy of each ride.
+
+        ``on_change(old, new, batch_id)`` gets the silver rows of the buckets touched,
+        before and after. It runs before the state is written: after a stop the batch
+        comes again with the same old rows or, once the state is written, with nothing
+        new to report; see :mod:`tripmart.streaming.station_hour`.
+        """
         spark = self.lake.spark
         batch = trips.select(*TRIP_COLUMNS).withColumn("bucket", ride_bucket(self.n_buckets))
         buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not buckets:
-            return None
+            return
+        old = batch.limit(0)
         if self.lake.exists("streams", f"{self.name}_latest"):
-            old_state = spark.read.parquet(self.state_path).filter(F.col("bucket").isin(buckets))
-            old_silver = spark.read.parquet(self.silver_path).filter(F.col("bucket").isin(buckets))
-        else:
-            old_state = batch.limit(0)
-            old_silver = None
-        merged = keep_latest(old_state.unionByName(batch)).checkpoint(eager=True)
-        new_silver = (add_flags(merged.filter(all_rules_pass(self.opts)), self.opts)
-                      .select(*SILVER_COLUMNS, "bucket")).checkpoint(eager=True)
-        old_silver_rows = old_silver.checkpoint(eager=True) if old_silver is not None else None
-        for df, path in ((merged, self.state_path), (new_silver, self.silver_path)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("bucket").parquet(path))
-        return old_silver_rows, new_silver
+            old = spark.read.parquet(self.state_path).filter(F.col("bucket").isin(buckets))
+        merged = keep_latest(old.unionByName(batch)).checkpoint(eager=True)
+        if on_change is not None:
+            on_change(self._silver(old), self._silver(merged), batch_id)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("bucket").parquet(self.state_path))
 
     def _handler(self, era: str, on_change=None):
         conform = conform_legacy if era == "legacy" else conform_current
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            change = self.merge(conform(batch))
-            if change is not None and on_change is not None:
-                on_change(change[0], change[1], batch_id)
+            self.merge(conform(batch), on_change, batch_id)
 
         return handle
 
@@ -102,4 +99,4 @@ class SilverMerge:
         return fs.exists(p) and fs.getFileStatus(p).isFile()
 
     def read(self) -> DataFrame:
-        return self.lake.spark.read.parquet(self.silver_path).select(*SILVER_COLUMNS)
+        return self._silver(self.lake.spark.read.parquet(self.state_path))

@@ -3,9 +3,9 @@
 Each micro-batch merges into an incremental silver state (see
 :mod:`tripmart.streaming.silver_merge`) and turns the changed rides into
 count deltas: the old silver row of a ride counts -1 in its old group and
-the new one +1 in its new group.  Only the trip dates a batch touches are
-rewritten in the stored mart, so late rows and corrected copies update past
-groups and no lateness cutoff ever drops a row.
+the new one +1 in its new group.  Each batch adds its changes as files of its own,
+and reading sums them up, so late rows and corrected copies update past groups
+and no lateness cutoff ever drops a row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tripmart.sources.tables import Lakehouse
 from tripmart.streaming.silver_merge import SilverMerge
 
 KEYS = ["start_station_id", "start_station_name", "trip_date", "trip_hour"]
+CHANGES = ["d_trips", "d_member", "d_casual"]
 
 
 def _contributions(silver_rows: DataFrame, sign: int) -> DataFrame:
@@ -41,31 +42,18 @@ class StationHourStream:
     def mart_path(self) -> str:
         return self.lake.path("streams", f"{self.name}_mart")
 
-    def apply_change(self, old_rows: DataFrame | None, new_rows: DataFrame, batch_id: int) -> None:
-        spark = self.lake.spark
-        deltas = _contributions(new_rows, 1)
-        if old_rows is not None:
-            deltas = deltas.unionByName(_contributions(old_rows, -1))
-        deltas = deltas.checkpoint(eager=True)
-        dates = [r["trip_date"] for r in deltas.select("trip_date").distinct().collect()]
-        if not dates:
+    def apply_change(self, old_rows: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
+        """Store the batch's changes of the counts in a folder of its own.
+
+        A complete folder is kept when the batch comes again after a stop: the silver
+        state may then hold the batch already and show no change any more.
+        """
+        if self.lake.exists("streams", f"{self.name}_mart/batch={batch_id}/_SUCCESS"):
             return
-        current = None
-        if self.lake.exists("streams", f"{self.name}_mart"):
-            current = (spark.read.parquet(self.mart_path).filter(F.col("trip_date").isin(dates))
-                       .select(*KEYS, F.col("trip_count").alias("d_trips"),
-                               F.col("member_trip_count").alias("d_member"),
-                               F.col("casual_trip_count").alias("d_casual")))
-        combined = deltas if current is None else deltas.unionByName(current)
-        updated = (combined.groupBy(*KEYS)
-                   .agg(F.sum("d_trips").cast("bigint").alias("trip_count"),
-                        F.sum("d_member").cast("bigint").alias("member_trip_count"),
-                        F.sum("d_casual").cast("bigint").alias("casual_trip_count"))
-                   ).checkpoint(eager=True)
-        # Groups that dropped to zero stay stored (so their date partition is
-        # still rewritten) and are filtered out on read.
-        (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("trip_date").parquet(self.mart_path))
+        changes = _contributions(new_rows, 1).unionByName(_contributions(old_rows, -1))
+        sums = changes.groupBy(*KEYS).agg(*(F.sum(c).cast("bigint").alias(c) for c in CHANGES))
+        sums.filter(" OR ".join(f"{c} <> 0" for c in CHANGES)).write.mode("overwrite").parquet(
+            f"{self.mart_path}/batch={batch_id}")
 
     def start(self, raw_path: str, max_files_per_trigger: int | None = None):
         return self.merge.start("current", raw_path, CURRENT_RAW_SCHEMA,
@@ -73,7 +61,11 @@ class StationHourStream:
                                 max_files_per_trigger=max_files_per_trigger)
 
     def read(self) -> DataFrame:
-        return (self.lake.spark.read.parquet(self.mart_path)
+        """The counts: the sum of all batches' changes, without groups that came to nothing."""
+        changes = self.lake.spark.read.parquet(self.mart_path)
+        return (changes.groupBy(*KEYS)
+                .agg(F.sum("d_trips").cast("bigint").alias("trip_count"),
+                     F.sum("d_member").cast("bigint").alias("member_trip_count"),
+                     F.sum("d_casual").cast("bigint").alias("casual_trip_count"))
                 .filter(F.col("trip_count") > 0)
                 .select(*MART_COLUMNS["trips_by_station_hour"]))
-
