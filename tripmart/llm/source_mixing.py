@@ -24,7 +24,7 @@ ROUNDS = 2
 
 def quality_weight(text: Column, words: Column) -> Column:
     """1 for texts whose words have a usual length, 0.2 for others and for very short texts."""
-    length = F.length(text) / words
+    length = F.try_divide(F.length(text), words)
     return F.when((words >= 10) & length.between(3.5, 12), 1.0).otherwise(0.2)
 
 
