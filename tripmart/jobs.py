@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tripmart.functions import (
 from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
-from tripmart.plans import analysis, conform, demand, marts, refresh, silver
+from tripmart.plans import analysis, conform, demand, marts, refresh, silver, stations, typing_losses
 from tripmart.session import fresh_name, lake_root
 from tripmart.sources import archives, bronze, landing
 from tripmart.sources.tables import (
@@ -267,6 +268,36 @@ def station_daily_balance_alerts(spark: SparkSession, root: str, min_days: int =
     return demand.station_daily_balance_alerts(marts.station_net_flow_by_id(_silver(spark, root)), min_days)
 
 
+def station_stock_needs(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and free docks each station needs at the start of a day."""
+    return stations.station_stock_needs(_silver(spark, root))
+
+
+def station_demand_forecast(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Forecast the last ``days`` days from those before, beside the actual departures.
+
+    The forecast for the days to come is stored as ``gold.station_demand_forecast``.
+    """
+    lake = _lake(spark, root)
+    daily = lake.overwrite(stations.daily_departures(_silver(spark, root)), GOLD_NAMESPACE, "station_daily_departures")
+    latest = F.lit(daily.agg(F.max("trip_date")).head()[0]).cast("date")
+    lake.overwrite(stations.forecast_departures(daily, F.date_add(latest, 1), days),
+                   GOLD_NAMESPACE, "station_demand_forecast")
+    return stations.forecast_and_actual(daily, F.date_sub(latest, days - 1), days)
+
+
+def station_era_crosswalk(spark: SparkSession, root: str, max_metres: int = 100) -> DataFrame:
+    """Match legacy stations to current ones at the same place and store the table."""
+    lake = _lake(spark, root)
+    positions = lake.overwrite(stations.station_positions(_silver(spark, root)), GOLD_NAMESPACE, "station_positions")
+    return lake.overwrite(stations.station_era_crosswalk(positions, max_metres), GOLD_NAMESPACE, "station_era_crosswalk")
+
+
+def typing_losses_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Raw texts that typing loses, by era, source month and column."""
+    return typing_losses.typing_losses_by_month(*raw_tables(spark, root))
+
+
 # ---------------------------------------------------------------- checks
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +456,15 @@ def archives_to_landing(spark: SparkSession, root: str) -> DataFrame:
     return bronze.archives_to_landing(*_archive_inputs(spark, root), lake)
 
 
+def changed_months_load(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
+                        months: Sequence[str] | None = None) -> DataFrame:
+    """Load the given months, or those new or republished since their last load."""
+    legacy, current = raw_tables(spark, root)
+    return bronze.load_changed_months(
+        _lake(spark, root), *_archive_inputs(spark, root), {"legacy": legacy, "current": current},
+        run_time or _dt.datetime.now(_dt.timezone.utc), months)
+
+
 def landing_to_bronze(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
                       abort_on_mismatch: bool = False) -> DataFrame:
     """Audit headers, land the archives, append both raw tables; returns the

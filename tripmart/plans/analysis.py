@@ -202,25 +202,19 @@ def over_24h_trips(silver: DataFrame) -> DataFrame:
 
 
 def ride_corrections(trips: DataFrame) -> DataFrame:
-    """Fields a later load changed, newest copy against the best earlier copy."""
-    rides = trips.filter(F.col("ride_id").isNotNull())
-    newest = keep_latest(rides)
-    cutoff = newest.select("ride_id", F.col("ingestion_timestamp").alias("newest_ts"))
-    earlier = (rides.join(cutoff, ["ride_id"])
-               .filter(F.col("ingestion_timestamp") < F.col("newest_ts"))
-               .drop("newest_ts"))
-    previous = keep_latest(earlier)
-    n, p = newest.alias("n"), previous.alias("p")
-    joined = n.join(p, F.col("n.ride_id") == F.col("p.ride_id"))
-    changed = F.filter(
-        F.array(*[F.when(~F.col(f"n.{c}").eqNullSafe(F.col(f"p.{c}")), F.lit(c))
-                  for c in TRIP_VALUE_COLUMNS]),
-        lambda x: x.isNotNull())
-    return (joined.select(F.col("n.ride_id").alias("ride_id"),
-                          F.col("n.schema_era").alias("schema_era"),
-                          F.col("p.ingestion_timestamp").alias("previous_ingestion"),
-                          F.col("n.ingestion_timestamp").alias("latest_ingestion"),
-                          changed.alias("changed_columns"))
+    """Fields a later load changed, newest copy against the best earlier copy.
+
+    Each load's best copy of a ride is found first; the last two are then neighbours.
+    """
+    loads = keep_latest(trips.filter(F.col("ride_id").isNotNull()), keys=("ride_id", "ingestion_timestamp"))
+    by_load = Window.partitionBy("ride_id").orderBy(F.col("ingestion_timestamp").desc_nulls_last())
+    pairs = (loads.withColumn("earlier", F.lead(F.struct("ingestion_timestamp", *TRIP_VALUE_COLUMNS)).over(by_load))
+             .withColumn("load_rank", F.row_number().over(by_load))
+             .filter((F.col("load_rank") == 1) & F.col("earlier.ingestion_timestamp").isNotNull()))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"earlier.{c}")), F.lit(c)) for c in TRIP_VALUE_COLUMNS]))
+    return (pairs.select("ride_id", "schema_era", F.col("earlier.ingestion_timestamp").alias("previous_ingestion"),
+                         F.col("ingestion_timestamp").alias("latest_ingestion"), changed.alias("changed_columns"))
             .filter(F.size("changed_columns") > 0))
 
 

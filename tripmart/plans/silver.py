@@ -6,7 +6,7 @@ copy is invalid disappears even when an older copy was valid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.config import SilverOptions
@@ -98,9 +98,9 @@ def silver_rejection_summary(legacy_raw: DataFrame, current_raw: DataFrame,
     outcome = F.coalesce(first_failed_rule(opts), F.lit("kept"))
     by_outcome = (survivors.select("schema_era", outcome.alias("outcome"))
                   .groupBy("schema_era", "outcome").agg(F.count(F.lit(1)).alias("n")))
-    raw_per_era = trips.groupBy("schema_era").agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept_per_era = by_outcome.groupBy("schema_era").agg(F.sum("n").alias("survivors"))
-    superseded = (raw_per_era.join(kept_per_era, ["schema_era"], "left")
-                  .select("schema_era", F.lit("superseded").alias("outcome"),
-                          (F.col("raw_rows") - F.coalesce("survivors", F.lit(0))).alias("n")))
-    return by_outcome.unionByName(superseded).filter(F.col("n") > 0)
+    raw_rows = trips.groupBy("schema_era", F.lit("superseded").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    # A few rows per era are left: all raw rows, and the survivors by outcome.
+    is_raw = F.col("outcome") == "superseded"
+    survivors_of_era = F.coalesce(F.sum(F.when(~is_raw, F.col("n"))).over(Window.partitionBy("schema_era")), F.lit(0))
+    return by_outcome.unionByName(raw_rows).withColumn(
+        "n", F.when(is_raw, F.col("n") - survivors_of_era).otherwise(F.col("n"))).filter(F.col("n") > 0)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import CURRENT_YEARS, LEGACY_YEARS
+from tripmart.functions import parse_timestamp_iso
+from tripmart.plans.analysis import source_month_key
 from tripmart.schemas import (
     CURRENT_CSV_COLUMNS,
     LEGACY_CSV_COLUMNS,
@@ -16,7 +20,7 @@ from tripmart.schemas import (
     table_column_name,
 )
 from tripmart.sources.archives import archive_coverage, routed_members
-from tripmart.sources.landing import month_headers, month_summary, numbered_lines
+from tripmart.sources.landing import audit_headers, era_of_month, month_headers, month_summary, numbered_lines
 from tripmart.sources.tables import RAW_NAMESPACE, Lakehouse
 
 RAW_TABLES = {"legacy": "trips_raw_legacy", "current": "trips_raw_current"}
@@ -82,11 +86,12 @@ def scan_landed(spark: SparkSession, landing_root: str, era: str,
     """Landed files of one era bound by position to its all-string schema.
 
     Header lines are skipped, empty lines ignored, short records padded with
-    NULL and long ones cut; the year folders prune the scan."""
+    NULL and long ones cut; the year folders prune the scan. ``source_file`` is the
+    month's folder, whose name holds the month."""
     schema = all_string_schema([table_column_name(c) for c in ERA_COLUMNS[era]])
     df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(landing_root)
     return (df.filter(F.col("year").isin(list(years or ERA_YEARS[era])))
-              .select(*schema.fieldNames(), F.col("_metadata.file_path").alias("source_file")))
+              .select(*schema.fieldNames(), F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("source_file")))
 
 
 def add_lineage(df: DataFrame, era: str, ingestion_text: str | Column) -> DataFrame:
@@ -121,3 +126,49 @@ def load_raw(spark: SparkSession, lake: Lakehouse, landing_root: str, run_time:
     report = spark.createDataFrame(counts, "run_time string, era string, year int, n_rows bigint")
     lake.put_load(report, "ops", "raw_loads", load)
     return out
+
+
+def _last_loads(lake: Lakehouse, known: dict[str, DataFrame]) -> DataFrame:
+    """When each source month was last loaded: month_key, last_load."""
+    tables = list(known.values())
+    tables += [lake.read_loads(RAW_NAMESPACE, t) for t in RAW_TABLES.values() if lake.exists(RAW_NAMESPACE, t)]
+    parts = [t.groupBy(source_month_key("source_file").alias("month_key"))
+             .agg(F.max(parse_timestamp_iso("ingestion_timestamp")).alias("last_load")) for t in tables]
+    return reduce(DataFrame.unionByName, parts).groupBy("month_key").agg(F.max("last_load").alias("last_load"))
+
+
+def load_changed_months(lake: Lakehouse, objects: DataFrame, members: DataFrame, lines: DataFrame,
+                        known: dict[str, DataFrame], run_time: _dt.datetime,
+                        months: Sequence[str] | None = None) -> DataFrame:
+    """Append chosen months to the raw tables and report every month that could land.
+
+    Without ``months``, those are chosen that were never loaded or whose archives
+    changed since. ``known`` holds raw tables per era that exist besides the lake's.
+    The chosen months' header audit is stored as ``landing.changed_months_audit``.
+    """
+    routed = routed_members(objects, members)
+    archives = objects.select(F.element_at(F.split("object_path", "/"), -1).alias("archive"), "modified_at")
+    landed = (routed.join(archives, "archive").groupBy("month_key").agg(F.max("modified_at").alias("modified_at"))
+              .withColumn("schema_era", era_of_month("month_key")))
+    if months is None:
+        due = landed.join(_last_loads(lake, known), "month_key", "left").filter(
+            F.col("last_load").isNull() | (F.col("modified_at") > F.col("last_load")))
+    else:
+        due = landed.filter(F.col("month_key").isin(list(months)))
+    # One short text per month at most.
+    chosen = [r["month_key"] for r in due.filter(F.col("schema_era").isNotNull()).select("month_key").collect()]
+    is_chosen = F.col("month_key").isin(chosen)
+    lake.overwrite(audit_headers(objects, members, lines).filter(is_chosen), "landing", "changed_months_audit")
+    numbered = numbered_lines(routed.filter(is_chosen), lines).checkpoint(eager=True)
+    appended = lake.spark.createDataFrame([], "month_key string, n bigint")
+    if not numbered.isEmpty():
+        landing_root = lake.path("landing", f"changed-months-{load_name(run_time)}")
+        write_landing(numbered, landing_root)
+        for rows in load_raw(lake.spark, lake, landing_root, run_time).values():
+            appended = appended.unionByName(rows.groupBy(source_month_key("source_file").alias("month_key"))
+                                            .agg(F.count(F.lit(1)).alias("n")))
+    status = (F.when(F.col("schema_era").isNull(), F.lit("no_era")).when(is_chosen, F.lit("loaded"))
+              .otherwise(F.lit("skipped")))
+    report = landed.join(appended, "month_key", "left").select(
+        "month_key", "schema_era", status.alias("status"), F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_appended"))
+    return lake.put_load(report, "ops", "month_loads", load_name(run_time))
