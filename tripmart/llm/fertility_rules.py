@@ -6,6 +6,10 @@ that grows with length. Tables of symbols, shouting and text that repeats itself
 fall outside these bands. Each script has its own bands, as vocabularies favour
 some scripts; texts in scripts that the vocabulary spells in bytes are not judged
 by them.
+
+Languages of one script differ by more than prose differs from a table of words, so
+each language's fewest letters per token follow from the median of all its texts.
+Digits are left out there: vocabularies spell numbers one by one in any text. Texts of unknown language are held to the script's band alone.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import WORD_PATTERN, map_slices
+from tripmart.llm.batches import WORD_PATTERN, broadcast_if_few, map_slices, store
 from tripmart.llm.piece_encoding import SPACE, PieceEncoder, encoder_of, read_model
 
 # Per script: fewest and most letters per token, largest share of byte tokens.
@@ -31,6 +35,8 @@ BANDS = {
     "other": (0.4, 9.0, 0.6),
 }
 SCRIPTS = tuple(BANDS)
+# Prose has at least this share of its language's median letters per token, tables have less.
+MEDIAN_SHARE = 0.91
 # Entropy in bits must reach the smaller of these: a constant, a share of log2(tokens).
 ENTROPY_FLOOR = (4.5, 0.5)
 # Texts of fewer tokens say too little and are judged by the plain rules alone.
@@ -85,19 +91,25 @@ class TokenTraits:
         self.script = np.full(size, -1)
         self.counted = np.ones(size, bool)
         self.counted[[encoder.byte_ids[b] for b in b"\t\n\r"]] = False
+        self.digits = np.zeros(size, bool)
         for piece, i in encoder.ids.items():
             letters = [c for c in piece if c.isalnum()]
             self.letters[i] = len(letters)
             self.counted[i] = piece.strip(SPACE) != ""
+            self.digits[i] = any(map(str.isdigit, piece))
             if letters and letters[0].isalpha():
                 self.script[i] = SCRIPTS.index(script_of(letters[0]))
 
-    def measure(self, text: str) -> tuple[str, float, float, float, bool]:
-        """Script, letters per token, share of byte tokens, entropy in bits, and the verdict."""
+    def measure(self, text: str) -> tuple[str, float, float, float, bool, float | None]:
+        """Script, letters per token, share of byte tokens, entropy in bits, and the verdict.
+
+        The last value is the letters per token without digits, to be compared with other
+        texts of the language; None if the text is too short or spelled in bytes.
+        """
         ids = self.encoder.encode(text)
         ids = ids[self.counted[ids]]
         if not len(ids):
-            return "other", 0.0, 0.0, 0.0, True
+            return "other", 0.0, 0.0, 0.0, True, None
         share = np.unique(ids, return_counts=True)[1] / len(ids)
         entropy = max(0.0, float(-(share * np.log2(share)).sum()))
         scripts = self.script[ids]
@@ -112,7 +124,11 @@ class TokenTraits:
             kept = kept and sum(map(str.isalpha, shown)) > len(shown) / 2
         else:
             kept = kept and letters >= least
-        return script, letters, in_bytes, entropy, bool(kept) or len(ids) < TOKENS_JUDGED
+        if len(ids) < TOKENS_JUDGED:
+            return script, letters, in_bytes, entropy, True, None
+        plain = ids[~self.digits[ids]]
+        compared = float(self.letters[plain].mean()) if len(plain) and in_bytes <= bytes_most else None
+        return script, letters, in_bytes, entropy, bool(kept), compared
 
 
 @lru_cache(maxsize=2)
@@ -120,8 +136,19 @@ def _traits(model: bytes) -> TokenTraits:
     return TokenTraits(encoder_of(model))
 
 
+def language_medians(measured: DataFrame) -> DataFrame:
+    """The median letters per token of each language and script, to two digits.
+
+    Texts that other rules reject are left out, and copies count once.
+    """
+    texts = measured.where("kept AND compared IS NOT NULL AND language IS NOT NULL").select(
+        "language", "script", "compared", "token_entropy").distinct()
+    counts = texts.groupBy("language", "script", F.round("compared", 2).alias("letters")).count()
+    return counts.groupBy("language", "script").agg(F.percentile("letters", 0.5, F.col("count")).alias("median"))
+
+
 def judge_documents(docs: DataFrame, model_path: str, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", lang: str = "lang") -> DataFrame:
     """Counts, token measures and the verdict ``kept`` for every whole text.
 
     ``base_failed`` marks texts of fewer than 10 words and those with over 20% of
@@ -137,17 +164,24 @@ def judge_documents(docs: DataFrame, model_path: str, key: str = "doc_id",
             words = _WORD.findall(text)
             repeated = repeated_words(words)
             failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-            script, letters, in_bytes, entropy, kept = traits.measure(text)
+            script, letters, in_bytes, entropy, kept, compared = traits.measure(text)
             rows.append((len(words), sum(map(len, words)), sum(map(text.count, _SYMBOLS)),
                          repeated_lines(text), repeated, failed, kept and not failed,
-                         script, letters, in_bytes, entropy))
-        return dict(zip(names, zip(*rows, strict=True), strict=True)) | {key: batch.column(0)}
+                         script, letters, in_bytes, entropy, compared))
+        return dict(zip([*names, "compared"], zip(*rows, strict=True), strict=True)) | {
+            key: batch.column(0), "language": batch.column(2)}
 
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "kept", "script", "letters_per_token", "byte_share", "token_entropy"]
     kind = docs.schema[key].dataType.simpleString()
-    return map_slices(
-        docs.select(key, F.col(text).cast("string").alias("text")), judge,
+    measured = store(map_slices(
+        docs.select(key, F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("language")),
+        judge,
         f"`{key}` {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, base_failed boolean, kept boolean, script string, "
-        "letters_per_token double, byte_share double, token_entropy double")
+        "letters_per_token double, byte_share double, token_entropy double, "
+        "compared double, language string"), "fertility")
+    medians = broadcast_if_few(store(language_medians(measured), "fertility-medians"))
+    sparse = F.col("compared") < MEDIAN_SHARE * F.col("median")
+    return measured.join(medians, ["language", "script"], "left").withColumn(
+        "kept", F.col("kept") & ~F.coalesce(sparse, F.lit(False))).select(key, *names)
