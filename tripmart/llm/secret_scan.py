@@ -33,7 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|login|credentials?|auth)"""
-    r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"'<>]{6,})|://[^\s/:@]{1,64}:([^\s/:@]{6,})@""",
+    r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"'<>]{6,})|://[^\s/:@]*:([^\s/:@]{6,})@""",
     re.I | re.A)
 _DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
