@@ -51,13 +51,15 @@ class WordTokenizer:
 
     Its split pattern always cuts before a space that a visible character follows.
     Words new to the table are split by the pattern, and the tokenizer's model merges
-    each part. Texts with other spaces go through the tokenizer whole.
+    each part. Texts with other spaces, or with a token that was added to the model's
+    vocabulary, go through the tokenizer whole.
     """
 
     def __init__(self, definition: bytes):
         self.library = Tokenizer.from_buffer(definition)
-        self.library.encode_special_tokens = True
-        if json.loads(definition)["normalizer"] or not isinstance(self.library.pre_tokenizer, ByteLevel):
+        fields = json.loads(definition)
+        self.added = [x["content"] for x in fields.get("added_tokens") or ()]
+        if fields["normalizer"] or not isinstance(self.library.pre_tokenizer, ByteLevel):
             raise ValueError("not a plain byte-level tokenizer")
         self.merge = self.library.model.tokenize
         self.parts = Recent(self._merge, PARTS_KEPT)
@@ -82,7 +84,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [None if _BEFORE_SPACE.search(x) else x.split(" ") for x in texts]
+        split = [None if _BEFORE_SPACE.search(x) or any(map(x.__contains__, self.added)) else x.split(" ")
+                 for x in texts]
         heads = self.whole([text if x is None else x[0] for x, text in zip(split, texts, strict=True)])
         known = self.words.__getitem__
         return [head + b"".join(map(known, x[1:])) if x else head for head, x in zip(heads, split, strict=True)]
