@@ -178,6 +178,15 @@ class _Member:
             size *= 2
         return parse_header(self.data[:end]), end + 4
 
+    def http_end(self, begin: int, full: int) -> int | None:
+        """Where the HTTP header of the block from ``begin`` to ``full`` ends; None if it has none."""
+        size = begin + HEAD_BYTES
+        while (end := self.have(min(full, size)).find(b"\r\n\r\n", begin, full)) < 0:
+            if size >= full:
+                return None
+            size *= 2
+        return end + 4
+
     def skip(self, full: int) -> None:
         """Go to the next record; ``full`` is this one's decoded length."""
         if self.length is not None:
@@ -250,14 +259,13 @@ class WarcReader(DataSourceReader):
                   "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None}
         if any(values[name] not in allowed for name, allowed in self.wanted):
             return None, full + 4
-        data = member.have(min(full, begin + HEAD_BYTES))
-        http_end = data.find(b"\r\n\r\n", begin) + 4
-        is_http = head.get("content-type", "").startswith("application/http") and http_end > 3
-        length = int(parse_header(data[begin : http_end - 4]).get("content-length", full - http_end)) \
-            if is_http else full - begin
+        is_http = head.get("content-type", "").startswith("application/http")
+        http_end = member.http_end(begin, full) if is_http else None
+        length = int(parse_header(member.data[begin : http_end - 4]).get("content-length", full - http_end)) \
+            if http_end else full - begin
         payload = None
         if self.payload != "skip" and values["record_type"] != "revisit":
-            payload = bytes(member.have(full)[http_end if is_http else begin : full])
+            payload = bytes(member.have(full)[http_end or begin : full])
             if self.payload == "verify" and values["payload_digest"] not in (None, payload_digest(payload)):
                 raise ValueError(f"the payload of {head.get('warc-record-id')} differs from its digest")
         return (values["page_id"], values["url"], values["record_type"], _page(head.get("warc-refers-to")),
