@@ -169,11 +169,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` whose text has a language, with ``lang`` set to it; other columns stay."""
+    """``docs`` whose text has a language, with ``lang`` set to it; other columns stay.
+
+    If the model has learned no language, all texts with letters stay, ``lang`` as it is.
+    """
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
+            if not model.languages:
+                yield batch.filter(pa.array([bool((letters(code_points([x or ""])[0]) > 0).any())
+                                             for x in batch.column(text).to_pylist()]))
+                continue
             found = [x for x, _, _ in label_texts([x or "" for x in batch.column(text).to_pylist()], model)]
             field = batch.schema.field(lang)
             yield batch.set_column(lang, field, pa.array(found, field.type)).filter(
