@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import (
+    chat_format,
     fertility_rules,
+    hard_negatives,
     language_id,
     neighbour_quality,
     ngram_join,
+    phrase_mining,
     piece_encoding,
     secret_scan,
     source_mixing,
@@ -118,3 +121,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Classes of near-duplicate documents, with each document's number of links."""
     return ngram_join.similar_texts(_table(spark, root, "documents"))
+
+
+def similar_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding, its most similar rows of other labels, by its positives."""
+    vectors = top_matches.integer_vectors(embeddings, keep=("label",))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def training_conversations(conversations: DataFrame) -> DataFrame:
+    """Format all conversations for training and report what the result holds of each."""
+    formatted = chat_format.format_conversations(conversations, tokenizer_file("byte_bpe_50k.json"))
+    return chat_format.digest_conversations(formatted)
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most."""
+    return phrase_mining.mine_phrases(_table(spark, root, "documents"))

@@ -32,14 +32,14 @@ SCORES_AT_ONCE = 1 << 24
 
 
 def integer_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                    scale: float = 256.0) -> DataFrame:
-    """``vec_id`` and ``ints``: floor(scale * x) of each component x.
+                    scale: float = 256.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, the columns to ``keep``, and ``ints``: floor(scale * x) of each component x.
 
     Vectors that are null or have a null or non-finite component are left out.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col(vector).isNotNull() & F.col(key).isNotNull() & finite).select(
-        F.col(key).cast("long").alias("vec_id"),
+        F.col(key).cast("long").alias("vec_id"), *keep,
         F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("ints"))
 
 
