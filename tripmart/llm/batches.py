@@ -65,6 +65,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, stored with a number for each row, and the name of that column, new to ``df``."""
+    key = "row_key"
+    while key in map(str.lower, df.columns):
+        key = f"_{key}"
+    return store(df.withColumn(key, F.monotonically_increasing_id()), "numbered-rows"), key
+
+
 def held_out(key: Column) -> Column:
     """True for the third of rows kept for measuring accuracy: crc32(key as text) mod 3 is 1."""
     return F.coalesce(F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 3 == 1,

@@ -39,8 +39,8 @@ SCRIPTS = tuple(BANDS)
 MEDIAN_SHARE = 0.91
 # Entropy in bits must reach the smaller of these: a constant, a share of log2(tokens).
 ENTROPY_FLOOR = (4.5, 0.5)
-# Texts of fewer tokens say too little and are judged by the plain rules alone.
-TOKENS_JUDGED = 64
+# Measures of shorter texts vary more: with fewer tokens, all bands widen by the square root.
+TOKENS_FULL = 64
 WINDOW = 5
 
 _WORD = re.compile(WORD_PATTERN)
@@ -81,6 +81,11 @@ def script_of(character: str) -> str:
     return name if name in BANDS else "other"
 
 
+def band_width(tokens: int) -> float:
+    """How much wider than for long texts the bands are for a text of so many tokens."""
+    return max(1.0, (TOKENS_FULL / tokens) ** 0.5)
+
+
 class TokenTraits:
     """Letters and script of every token of a vocabulary."""
 
@@ -103,8 +108,8 @@ class TokenTraits:
     def measure(self, text: str) -> tuple[str, float, float, float, bool, float | None]:
         """Script, letters per token, share of byte tokens, entropy in bits, and the verdict.
 
-        The last value is the letters per token without digits, to be compared with other
-        texts of the language; None if the text is too short or spelled in bytes.
+        The last value is the letters per token without digits, more by the bands' width, to
+        be compared with other texts of the language; None if the text is spelled in bytes.
         """
         ids = self.encoder.encode(text)
         ids = ids[self.counted[ids]]
@@ -117,17 +122,16 @@ class TokenTraits:
             if (scripts >= 0).any() else "other"
         letters = float(self.letters[ids].sum() / len(ids))
         in_bytes = float(self.encoder.is_byte[ids].mean())
-        least, most, bytes_most = BANDS[script]
-        kept = letters <= most and entropy >= min(ENTROPY_FLOOR[0], ENTROPY_FLOOR[1] * np.log2(len(ids)))
+        width = band_width(len(ids))
+        least, most, bytes_most = BANDS[script][0] / width, BANDS[script][1] * width, BANDS[script][2] * width
+        kept = letters <= most and entropy * width >= min(ENTROPY_FLOOR[0], ENTROPY_FLOOR[1] * np.log2(len(ids)))
         if in_bytes > bytes_most:
             shown = "".join(text.split())
             kept = kept and sum(map(str.isalpha, shown)) > len(shown) / 2
         else:
             kept = kept and letters >= least
-        if len(ids) < TOKENS_JUDGED:
-            return script, letters, in_bytes, entropy, True, None
         plain = ids[~self.digits[ids]]
-        compared = float(self.letters[plain].mean()) if len(plain) and in_bytes <= bytes_most else None
+        compared = float(self.letters[plain].mean() * width) if len(plain) and in_bytes <= bytes_most else None
         return script, letters, in_bytes, entropy, bool(kept), compared
 
 
@@ -139,9 +143,10 @@ def _traits(model: bytes) -> TokenTraits:
 def language_medians(measured: DataFrame) -> DataFrame:
     """The median letters per token of each language and script, to two digits.
 
-    Texts that other rules reject are left out, and copies count once.
+    Short texts and those that other rules reject are left out, and copies count once.
     """
-    texts = measured.where("kept AND compared IS NOT NULL AND language IS NOT NULL").select(
+    texts = measured.where("kept AND compared IS NOT NULL AND language IS NOT NULL").where(
+        F.col("n_words") >= TOKENS_FULL).select(
         "language", "script", "compared", "token_entropy").distinct()
     counts = texts.groupBy("language", "script", F.round("compared", 2).alias("letters")).count()
     return counts.groupBy("language", "script").agg(F.percentile("letters", 0.5, F.col("count")).alias("median"))

@@ -146,8 +146,13 @@ def label_texts(texts: list[str], model: LanguageModel) -> list[tuple[str, float
         t = text_of[a]
         spans[t].append({"start": int(begins[a] - starts[t]), "end": int(ends[b] - starts[t]),
                          "lang": model.languages[labels[a]]})
-    return [(model.languages[row.argmax()], float(row.max() / row.sum()), found) if found
-            else (UNKNOWN, 0.0, []) for row, found in zip(totals, spans, strict=True)]
+    # Signs such as emoji can hold marks, which join letters but are none.
+    return [(model.languages[row.argmax()], float(row.max() / row.sum()), found) if found and has_letter(text)
+            else (UNKNOWN, 0.0, []) for text, row, found in zip(texts, totals, spans, strict=True)]
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
@@ -178,8 +183,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             if not model.languages:
-                yield batch.filter(pa.array([bool((letters(code_points([x or ""])[0]) > 0).any())
-                                             for x in batch.column(text).to_pylist()]))
+                yield batch.filter(pa.array([has_letter(x or "") for x in batch.column(text).to_pylist()]))
                 continue
             found = [x for x, _, _ in label_texts([x or "" for x in batch.column(text).to_pylist()], model)]
             field = batch.schema.field(lang)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import broadcast_if_few, map_slices, store
+from tripmart.llm.batches import broadcast_if_few, map_slices, store, with_row_key
 from tripmart.llm.connected import components
 from tripmart.llm.text_arrays import code_points
 
@@ -218,9 +218,10 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     their own; those whose doc_id is null are matched as copies only.
     """
     depth = shortest_prefix(threshold)
-    # The share of equal hash values varies; this bound misses one pair in thousands.
+    # Signatures only sort out what cannot be similar: a pair at the threshold agrees in
+    # fewer values than this once in a hundred million times.
     width = TREES * DEPTH
-    least = threshold - 3.5 * math.sqrt(threshold * (1 - threshold) / width)
+    least = threshold - 6 * math.sqrt(threshold * (1 - threshold) / width)
     sketches = store(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), _sketch,
                                 "doc_id long, first long, second long, signature binary"), "sketches")
     worded = sketches.where(F.col("signature").isNotNull())
@@ -257,6 +258,12 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without all but one document of each class of similar texts."""
-    others = store(similar_texts(docs, threshold).where("doc_id != class_id").select("doc_id"), "repeated")
-    return docs.join(broadcast_if_few(others), "doc_id", "left_anti")
+    """``docs`` without all but one document of each class of similar texts.
+
+    Rows are told apart by their place, not by doc_id: of equal rows one stays, and rows
+    with a null doc_id are compared like all others. Texts without words all stay.
+    """
+    rows, key = with_row_key(docs)
+    classes = similar_texts(rows.select(F.col(key).alias("doc_id"), "text"), threshold)
+    others = store(classes.where("doc_id != class_id").select(F.col("doc_id").alias(key)), "repeated")
+    return rows.join(broadcast_if_few(others), key, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])

@@ -35,8 +35,14 @@ _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|login|credentials?|auth)"""
     r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*["']?([^\s"'<>]{6,})|://[^\s/:@]*:([^\s/:@]{6,})@""",
     re.I | re.A)
-_DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
-                   r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
+# Ways to write a date, with their costs: year first, day first (with one digit or two), the year alone.
+_DATES = [(re.compile(pattern), cost) for pattern, cost in (
+    (r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])", 4.3),
+    (r"[1-9]([-/.]?)(?:0[1-9]|1[0-2])\1(?:19|20)\d\d", 4.3),
+    (r"(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\1(?:19|20)\d\d", 4.3),
+    (r"(?:19|20)\d\d", 2.0))]
+# Repeats and walks begin anywhere and end anywhere within so many characters.
+LONGEST_RUN = 64
 _LEET = str.maketrans("0134578@$!", "oieastbasi")
 # Rows of keys and plain sequences that fingers and minds walk along.
 _WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
@@ -60,31 +66,25 @@ class GuessCost:
         size = len(value)
         found: list[list[tuple[int, float]]] = [[(i + 1, 1.0 if value[i].isdigit() else 1.4)]
                                                 for i in range(size)]
-        for match in _DATE.finditer(value):
-            found[match.start()].append((match.end(), 2.0 if match.end() - match.start() == 4 else 4.3))
         for start in range(size):
+            if value[start].isdigit():
+                found[start] += [(m.end(), cost) for date, cost in _DATES if (m := date.match(value, start))]
             for end in range(start + 3, min(size, start + LONGEST_WORD) + 1):
                 for text, extra in ((lower, 0.0), (plain, 0.5)):
                     if (cost := self.words.get(text[start:end])) is not None:
                         changed = value[start:end] != lower[start:end]
                         found[start].append((end, cost + extra + 0.3 * changed))
-        for step in (1, 2, 3, 4):
-            start = 0
-            while start + step < size:
+            for step in (1, 2, 3, 4):
                 end = start + step
-                while end < size and value[end] == value[end - step]:
+                while end < min(size, start + LONGEST_RUN) and value[end] == value[end - step]:
                     end += 1
-                if end - start >= max(3, 2 * step):
-                    found[start].append((end, 1.2 * step + math.log10((end - start) / step)))
-                start = max(start + 1, end - step)
-        start = 0
-        while start < size:
+                    if end - start >= max(3, 2 * step):
+                        found[start].append((end, 1.2 * step + math.log10((end - start) / step)))
             end = start + 1
-            while end < size and (lower[end - 1], lower[end]) in _NEXT:
+            while end < min(size, start + LONGEST_RUN) and (lower[end - 1], lower[end]) in _NEXT:
                 end += 1
-            if end - start >= 3:
-                found[start].append((end, 1.5 + math.log10(end - start)))
-            start = end
+                if end - start >= 3:
+                    found[start].append((end, 1.5 + math.log10(end - start)))
         return found
 
     def cost(self, value: str) -> float:

@@ -15,17 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.batches import WORD_PATTERN, broadcast_if_few, store, uniform
+from tripmart.llm.batches import WORD_PATTERN, broadcast_if_few, store, uniform, with_row_key
 
 RANK_BITS = 40
 PART_BITS = 10
 ROUNDS = 2
 
 
+LEAST_WEIGHT = 0.2
+
+
 def quality_weight(text: Column, words: Column) -> Column:
     """1 for texts whose words have a usual length, 0.2 for others and for very short texts."""
     length = F.try_divide(F.length(text), words)
-    return F.when((words >= 10) & length.between(3.5, 12), 1.0).otherwise(0.2)
+    return F.when((words >= 10) & length.between(3.5, 12), 1.0).otherwise(LEAST_WEIGHT)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, cap: float) -> DataFrame:
@@ -61,19 +64,20 @@ def _join(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                cap: float = 2.0, seed: int = 17) -> DataFrame:
+                cap: float = 2.0, seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: ``copies``, and ``taken`` words.
 
     Needs doc_id, text and source. Returns these with size, source_size, target,
-    copies and taken, without the text. Null texts have no words; documents without
+    copies and taken, without the text, and the columns to ``keep``. Null texts have no words; documents without
     words are never taken. Equal rows are told apart only by their order, which
     does not matter. The same rows give the same mix however they are partitioned.
     """
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    key = -F.log(uniform(F.col("doc_id"), seed)) / quality_weight(F.col("text"), F.col("size"))
+    # Scaled by the least weight, keys of all weights spread over the whole range of ranks.
+    key = -F.log(uniform(F.col("doc_id"), seed)) * LEAST_WEIGHT / quality_weight(F.col("text"), F.col("size"))
     sized = store(
-        docs.select("doc_id", "source", "text", words.alias("size")).select(
-            "doc_id", "source", "size",
+        docs.select(*keep, "doc_id", "source", "text", words.alias("size")).select(
+            *keep, "doc_id", "source", "size",
             F.least(F.floor((1 - F.exp(-key)) * float(1 << RANK_BITS)),
                     F.lit((1 << RANK_BITS) - 1)).cast("long").alias("rank")),
         "document-sizes")
@@ -111,13 +115,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .unionByName(placed.where(~F.col("rank").between(F.col("low"), last))
                      .withColumn("more", F.col("rank") < F.col("low"))))
     copies = F.when(F.col("size") > 0, F.col("passes") + F.col("more").cast("long")).otherwise(0)
-    return chosen.select("doc_id", "source", "size", "source_size", "target",
+    return chosen.select(*keep, "doc_id", "source", "size", "source_size", "target",
                          copies.cast("long").alias("copies"),
                          (copies * F.col("size")).cast("long").alias("taken"))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, with the columns of ``docs``."""
-    copies = store(mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"), "copies")
-    return docs.join(broadcast_if_few(copies), "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents as often as a mix of all takes them, with the columns of ``docs``.
+
+    ``options`` are those of :func:`mix_sources`. Each row is taken by itself: rows with the
+    same doc_id or a null one are neither lost nor taken for one another.
+    """
+    rows, key = with_row_key(docs)
+    mix = mix_sources(rows.select(key, "doc_id", "text", "source"), keep=(key,), **options)
+    copies = store(mix.where("copies > 0").select(
+        key, F.array_repeat(F.lit(True), F.col("copies").cast("int")).alias(f"{key}_copies")), "copies")
+    repeated = rows.join(broadcast_if_few(copies), key)
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(f"{key}_copies").alias(key)).drop(key)

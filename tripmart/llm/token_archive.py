@@ -18,14 +18,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tripmart.llm.batches import map_slices, sliced, store
+from tripmart.llm.batches import broadcast_if_few, map_slices, sliced, store
 from tripmart.llm.piece_encoding import read_model
 from tripmart.llm.range_coding import FrequencyTable, decode_block, encode_block
 from tripmart.llm.recent import Recent, relax_collector
@@ -33,7 +34,6 @@ from tripmart.llm.recent import Recent, relax_collector
 BLOCK_IDS = 1 << 20
 PARTITION_IDS = 1 << 22
 WORDS_KEPT = 400_000
-PARTS_KEPT = 250_000
 
 BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids binary, doc_known binary, "
           "lengths binary, payload binary")
@@ -43,15 +43,16 @@ _PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Byte-level vocabularies spell bytes that can be seen as themselves, others from U+0100 on.
 _SEEN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SPELLING = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SEEN)}
+_BYTES = {chr(b): b for b in _SEEN} | {
+    chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in _SEEN)}
 
 
 class WordTokenizer:
     """A byte-level BPE tokenizer that looks up the ids of words it has met lately.
 
     Its split pattern always cuts before a space that a visible character follows.
-    Words new to the table are split by the pattern, and the tokenizer's model merges
-    each part. Texts with other spaces, or with a token that was added to the model's
+    Words new to the table are split by the pattern and their parts merged in the order of
+    the vocabulary's ids, as byte-level BPE defines them. Texts with other spaces, or with a token that was added to the model's
     vocabulary, go through the tokenizer whole.
     """
 
@@ -61,22 +62,20 @@ class WordTokenizer:
         self.added = [x["content"] for x in fields.get("added_tokens") or ()]
         if fields["normalizer"] or not isinstance(self.library.pre_tokenizer, ByteLevel):
             raise ValueError("not a plain byte-level tokenizer")
-        self.merge = self.library.model.tokenize
-        self.parts = Recent(self._merge, PARTS_KEPT)
-        self.words = Recent(self._split, WORDS_KEPT)
-
-    def _merge(self, part: str) -> bytes:
-        plain = part.isascii() and part[1:].isalpha() and part[0] == " "
-        spelled = "Ġ" + part[1:] if plain else part.encode().decode("latin-1").translate(_SPELLING)
-        return array("I", [x.id for x in self.merge(spelled)]).tobytes()
+        vocabulary = fields["model"]["vocab"]
+        merged = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in fields["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary is not in the order of its merges")
+        ranks = {bytes(map(_BYTES.__getitem__, x)): i for x, i in vocabulary.items() if x not in self.added}
+        self.merge = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks,
+                                       special_tokens={})._core_bpe.encode_single_piece
+        self.words = Recent(self._split, WORDS_KEPT, repeated=True)
 
     def _split(self, word: str) -> bytes:
         """Ids of a word with a space before it."""
         if word.isalpha():
-            return self.parts[" " + word]
-        if word[:-1].isalpha() and word[-1] in ".,;:!?":
-            return self.parts[" " + word[:-1]] + self.parts[word[-1]]
-        return b"".join(map(self.parts.__getitem__, _PATTERN.findall(" " + word)))
+            return array("I", self.merge(b" " + word.encode())).tobytes()
+        return array("I", [i for x in _PATTERN.findall(" " + word) for i in self.merge(x.encode())]).tobytes()
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -189,11 +188,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         spark.read.parquet(os.path.join(path, "frequencies")).head()["counts"], "<i8")
     blocks = spark.read.schema(BLOCKS).parquet(os.path.join(path, "blocks"))
     # One row for each partition of the write, which holds millions of ids.
-    totals = dict(blocks.groupBy("part").agg(F.sum("n_ids")).collect())
-    starts, total = {}, 0
-    for part in sorted(totals):
-        starts[part] = total
-        total += totals[part]
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = store(blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")), "archive-parts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = FrequencyTable(counts)
@@ -206,11 +203,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 known = np.frombuffer(row["doc_known"], bool)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.frombuffer(row["doc_ids"], "<i8"), mask=~known),
-                    pa.array(starts[row["part"]] + row["ids_before"] + ends[:-1]),
+                    pa.array(row["part_start"] + row["ids_before"] + ends[:-1]),
                     pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)],
                              pa.binary())], ["doc_id", "start", "ids"])
 
-    return blocks.mapInArrow(run, "doc_id long, start long, ids binary")
+    return blocks.join(broadcast_if_few(starts), "part").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def archive_documents(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> DataFrame:

@@ -67,12 +67,13 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     spark = vectors.sparkSession
     equal = Window.partitionBy("ints").orderBy("vec_id")
-    rows = store(vectors.distinct().withColumn("place", F.row_number().over(equal)).where(
-        (F.col("place") <= k + 1) | is_query), "integer-vectors")
-    searched = rows.where(F.col("place") <= k + 1).select("vec_id", "ints")
-    queries = rows.where(is_query)
-    width, largest, number = rows.agg(
-        F.max(F.size("ints")), F.max(F.array_max(F.transform("ints", F.abs))), F.sum(is_query.cast("int"))).head()
+    # A limit on the rank alone lets Spark cut each group before it is shuffled.
+    searched = store(vectors.withColumn("place", F.dense_rank().over(equal)).where(
+        F.col("place") <= k + 1).select("vec_id", "ints").distinct(), "integer-vectors")
+    queries = store(vectors.where(is_query).select("vec_id", "ints").distinct(), "queries")
+    number = queries.count()
+    width, largest = searched.agg(
+        F.max(F.size("ints")), F.max(F.array_max(F.transform("ints", F.abs)))).head()
     blocks = max(1, -(-(number or 0) // QUERY_BLOCK))
     # Sums below 2**53 are exact as floating-point numbers, which multiply faster.
     exact = np.float64 if (width or 0) * (largest or 0) ** 2 < 1 << 53 else np.int64
