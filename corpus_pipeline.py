@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return source_mixing.repeat_documents(docs, source_mixing.mix_sources(docs))
+    return source_mixing.repeat_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
