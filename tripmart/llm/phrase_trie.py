@@ -2,88 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Places looked at together when the words that follow a state are given theirs.
-_WINDOW = 512
+# Words are spelled in digits of so many bits, which keeps a state's children close together.
+DIGIT_BITS = 9
+DIGITS = 1 << DIGIT_BITS
 
 
 class PhraseTrie:
-    """Phrases as paths: the word ``w`` leads from state ``s`` to ``t = base[s] + w`` if ``check[t] == s``.
+    """Phrases as paths: digit ``d`` leads from state ``s`` to ``t = base[s] + d`` if ``check[t] == s``.
 
     ``phrases`` has a row of word ids for each phrase, filled up with -1. The states of
     single words are their ids. ``phrase[s]`` is the row that ends in state ``s``, or -1.
     """
 
     def __init__(self, phrases: np.ndarray, n_words: int):
-        self.n_words = n_words
-        size = 2 * n_words + 2 * phrases.size + _WINDOW
-        self.base = np.zeros(size, np.int64)
-        self.check = np.full(size, -1, np.int64)
-        self.check[:n_words] = -2
-        self._next_free = n_words
-        state = phrases[:, 0].astype(np.int64) if len(phrases) else np.empty(0, np.int64)
+        self.shifts = [DIGIT_BITS * i for i in range(-(-max(1, (n_words - 1).bit_length()) // DIGIT_BITS))][::-1]
+        phrases = phrases.astype(np.int64)
         lengths = (phrases >= 0).sum(1)
+        node = phrases[:, 0].copy()
+        parents, digits, number = [np.empty(0, np.int64)], [np.empty(0, np.int64)], n_words
         for depth in range(1, phrases.shape[1]):
             longer = np.flatnonzero(lengths > depth)
-            if not len(longer):
-                break
-            steps, back = np.unique(state[longer] * n_words + phrases[longer, depth], return_inverse=True)
-            state[longer] = self._place(steps // n_words, steps % n_words)[back]
-        # Any word can be tried in any state.
-        self.check = np.concatenate([self.check, np.full(n_words, -1, np.int64)])
-        self.phrase = np.full(len(self.check), -1, np.int64)
-        self.phrase[state] = np.arange(len(phrases))
-
-    def _grow(self) -> None:
-        more = len(self.check)
-        self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-        self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
-
-    def _place(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """States for steps from ``parents`` (in ascending order) by ``words``."""
-        found = np.empty(len(words), np.int64)
-        first = np.flatnonzero(np.diff(parents, prepend=-1))
-        sizes = np.diff(np.append(first, len(parents)))
-        for at, size in sorted(zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True),
-                               key=lambda x: -x[1]):
-            own = words[at : at + size]
-            base = self._fit(own)
-            found[at : at + size] = base + own
-            self.base[parents[at]] = base
-            self.check[base + own] = parents[at]
-        # A single child goes to any free place.
-        single = first[sizes == 1]
-        free = np.flatnonzero(self.check == -1)
-        while len(free) < len(single):
-            self._grow()
-            free = np.flatnonzero(self.check == -1)
-        found[single] = free[: len(single)]
-        self.base[parents[single]] = found[single] - words[single]
-        self.check[found[single]] = parents[single]
-        return found
-
-    def _fit(self, words: np.ndarray) -> int:
-        """The first base at which all ``words`` find free places."""
-        start = self._next_free
-        while self.check[start] != -1:
-            start += 1
-            if start == len(self.check):
-                self._grow()
-        self._next_free = start
-        while True:
-            if start + _WINDOW + self.n_words >= len(self.check):
-                self._grow()
-            places = start + np.flatnonzero(self.check[start : start + _WINDOW] == -1)
-            for word in words[1:]:
-                places = places[self.check[places - words[0] + word] == -1]
-                if not len(places):
-                    break
-            if len(places):
-                return int(places[0] - words[0])
-            start += _WINDOW
+            for shift in self.shifts:
+                digit = (phrases[longer, depth] >> shift) & (DIGITS - 1)
+                steps, back = np.unique(node[longer] * DIGITS + digit, return_inverse=True)
+                parents.append(steps // DIGITS)
+                digits.append(steps % DIGITS)
+                node[longer] = number + back
+                number += len(steps)
+        parent, digit = np.concatenate(parents), np.concatenate(digits)
+        first = np.flatnonzero(np.diff(parent, prepend=-1))
+        bases, size = _place(first, digit, n_words)
+        # Nodes are numbered in the order of their creation; states are their places.
+        sizes = np.diff(np.append(first, len(parent)))
+        state = np.concatenate([np.arange(n_words), np.repeat(bases, sizes) + digit])
+        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
+        self.base[state[parent[first]]] = bases
+        self.check[state[n_words:]] = state[parent]
+        self.phrase = np.full(size, -1, np.int64)
+        self.phrase[state[node]] = np.arange(len(phrases))
 
-    def walk(self, words: np.ndarray, length: int):
+    def walk(self, words: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1 to ``length`` words: the places where a path of so many begins, and its states.
 
         ``words`` are ids in text order; -1 stands for anything that ends a phrase.
@@ -91,12 +53,45 @@ class PhraseTrie:
         places = np.flatnonzero(words >= 0)
         states = words[places].astype(np.int64)
         yield places, states
+        ended = np.append(words, np.int32(-1))
         for depth in range(1, length):
-            inside = places + depth < len(words)
-            places, states = places[inside], states[inside]
-            word = words[places + depth]
-            to = self.base[states] + word
-            ok = word >= 0
-            ok &= self.check[np.where(ok, to, 0)] == states
-            places, states = places[ok], to[ok]
+            word = ended[np.minimum(places + depth, len(words))]
+            known = word >= 0
+            places, states, word = places[known], states[known], word[known]
+            for shift in self.shifts:
+                to = self.base[states] + ((word >> shift) & (DIGITS - 1))
+                known = self.check[to] == states
+                places, states, word = places[known], to[known], word[known]
             yield places, states
+
+
+def _place(first: np.ndarray, digit: np.ndarray, taken_before: int) -> tuple[np.ndarray, int]:
+    """A base for each group of siblings, at which all its digits find free places, and the array's size.
+
+    Large groups come first. All groups of about a size try places at once; those that meet
+    taken ones or each other try again.
+    """
+    sizes = np.diff(np.append(first, len(digit)))
+    bases = np.zeros(len(first), np.int64)
+    taken = np.zeros(taken_before + 2 * DIGITS + 4 * len(digit), bool)
+    taken[:taken_before] = True
+    random = np.random.default_rng(7)
+    for level in range(DIGIT_BITS, -1, -1):
+        left = np.flatnonzero((sizes > (1 << level) >> 1) & (sizes <= 1 << level))
+        tries = 0
+        while len(left):
+            tries += 1
+            if tries % 64 == 0:
+                taken = np.append(taken, np.zeros(len(taken), bool))
+            base = random.integers(taken_before, len(taken) - DIGITS, len(left))
+            start = np.cumsum(sizes[left]) - sizes[left]
+            group = np.repeat(np.arange(len(left)), sizes[left])
+            places = base[group] + digit[np.arange(len(group)) - start[group] + first[left][group]]
+            one_of = np.unique(places, return_index=True)[1]
+            good = np.zeros(len(places), bool)
+            good[one_of] = ~taken[places[one_of]]
+            fits = np.logical_and.reduceat(good, start)
+            taken[places[fits[group]]] = True
+            bases[left[fits]] = base[fits]
+            left = left[~fits]
+    return bases, len(taken)
