@@ -88,13 +88,21 @@ def test_combine_orders_members_by_path(spark, listing):
     ]
 
 
-def test_record_numbers_span_blocks(spark, listing):
+def test_record_numbers_span_tasks(spark, listing):
     rows = [(30, i * 7, bytearray(f"r{i}".encode())) for i in range(40)]
+    rows += [(31, i, bytearray(b"x")) for i in (3, 3, 4, 9)]
     lines = spark.createDataFrame(rows, "member_id bigint, line_no bigint, line_bytes binary")
     routed = archives.routed_members(*listing)
-    numbered = landing.numbered_lines(routed, lines, block_size=16).filter(~F.col("is_header"))
-    got = sorted((r["line_no"], r["record_no"]) for r in numbered.collect())
-    assert got == [(i * 7, i) for i in range(1, 40)]
+    # No two neighbours are left together, so tasks begin inside files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = landing.numbered_lines(routed, lines)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = numbered.collect()
+    got = sorted((r["record_no"], r["text"]) for r in rows if not r["is_header"])
+    assert got == [*((i, f"r{i}") for i in range(1, 40)), (40, "x"), (41, "x")]
+    assert sorted(r["text"] for r in rows if r["is_header"]) == ["r0", "x"]
 
 
 def test_header_audit_and_malformed(spark, listing):

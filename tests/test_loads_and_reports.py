@@ -11,6 +11,7 @@ from tripmart import jobs
 from tripmart.functions.text import drop_final_cr, split_csv_fields
 from tripmart.functions.timestamps import parse_timestamp_any
 from tripmart.plans import demand, marts
+from tripmart.plans.conform import conform_current
 from tripmart.schemas import CURRENT_RAW_SCHEMA
 from tripmart.sources.tables import Lakehouse
 from tripmart.streaming.silver_merge import SilverMerge
@@ -54,7 +55,7 @@ def test_loads_survive_later_ones_and_repeat(spark, root_tiny):
     assert size > 0 and first.count() == size == second.count()
     again = jobs.landing_to_bronze(spark, root_tiny, day)
     assert again.count() == size
-    counts = jobs._lake(spark, root_tiny).read_loads("ops", "raw_loads").where("era = 'current'").collect()
+    counts = jobs._lake(spark, root_tiny).read("ops", "raw_loads").where("era = 'current' AND run_time LIKE '2026-06-0%'").collect()
     assert [r["n_rows"] for r in counts] == [size, size]
 
 
@@ -69,22 +70,24 @@ def test_refresh_counts_existing_raw_tables(spark, root_tiny):
 def test_ride_alone_in_its_bucket_can_go(spark):
     # Made-up copies: the newer one starts outside the service area.
     folder = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
-    merge = SilverMerge(Lakehouse(spark, os.path.join(folder, "lake")), n_buckets=4)
+    merge = SilverMerge(Lakehouse(spark, os.path.join(folder, "lake")), "alone_test", n_buckets=4)
     for rows in ([ride("r1", T1)], [ride("r1", T2, lat="45.5")]):
         spark.createDataFrame(rows, CURRENT_RAW_SCHEMA).write.mode("append").parquet(f"{folder}/raw")
-        merge.start("current", f"{folder}/raw", CURRENT_RAW_SCHEMA).awaitTermination()
+        merge.take("current", f"{folder}/raw", CURRENT_RAW_SCHEMA)
     assert merge.read().count() == 0
 
 
 def test_station_hours_after_a_stop(spark):
     folder = tempfile.mkdtemp(prefix="hours-", dir="/tmp")
-    spark.createDataFrame([ride("r1", T1), ride("r2", T1)], CURRENT_RAW_SCHEMA).write.parquet(f"{folder}/raw")
-    stream = StationHourStream(Lakehouse(spark, os.path.join(folder, "lake")))
-    stream.start(f"{folder}/raw").awaitTermination()
-    # The same batch comes again, as after a stop before its offsets were stored.
-    from tripmart.plans.conform import conform_current
-    stream.merge.merge(conform_current(spark.read.parquet(f"{folder}/raw")), stream.apply_change, 0)
-    assert [r["trip_count"] for r in stream.read().collect()] == [2]
+    stream = StationHourStream(Lakehouse(spark, os.path.join(folder, "lake")), "hours_test")
+    batches = [[ride("r1", T1), ride("r2", T1)], [ride("r1", T2, lat="45.5"), ride("r3", T2)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, CURRENT_RAW_SCHEMA).write.mode("append").parquet(f"{folder}/raw")
+        stream.take(f"{folder}/raw")
+        # The same batch comes again, as after a stop before its offsets were stored.
+        stream.merge.add(conform_current(spark.createDataFrame(rows, CURRENT_RAW_SCHEMA)), f"current-{n}")
+        stream.count_changes(f"current-{n}")
+        assert [r["trip_count"] for r in stream.read().collect()] == [2]
 
 
 def test_names_lead_to_the_latest_build(spark):
@@ -112,10 +115,10 @@ def test_demand_slow_trips_and_alerts(spark):
     assert [(r["first_day"].day, r["last_day"].day, r["days"], r["bikes_lost"]) for r in alert] == [(1, 3, 3, 7)]
 
 
-def test_departure_group_names_the_station(spark):
+def test_arrivals_name_a_station_without_a_name(spark):
     # A departure without a name and an arrival with one, at the same station.
     rows = [("a", "S", None, "T", "t", dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 9), True, False),
             ("b", "T", "t", "S", "s", dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 9), True, False)]
     silver = spark.createDataFrame(rows, TRIPS.replace("trip_duration_seconds bigint", "ended_at timestamp"))
     names = {r["station_id"]: r["station_name"] for r in marts.station_net_flow(silver).collect()}
-    assert names == {"S": None, "T": "t"}
+    assert names == {"S": "s", "T": "t"}

@@ -28,17 +28,22 @@ def test_merge_over_batches(spark):
     ]
     scratch = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     raw_dir = os.path.join(scratch, "raw_current")
-    merge = SilverMerge(Lakehouse(spark, os.path.join(scratch, "lake")), n_buckets=4)
+    merge = SilverMerge(Lakehouse(spark, os.path.join(scratch, "lake")), "merge_test", n_buckets=4)
     for b in batches:
         spark.createDataFrame(b, CURRENT_RAW_SCHEMA).write.mode("append").parquet(raw_dir)
-        merge.start("current", raw_dir, CURRENT_RAW_SCHEMA).awaitTermination()
+        merge.take("current", raw_dir, CURRENT_RAW_SCHEMA)
     # A restart with nothing new changes nothing.
-    merge.start("current", raw_dir, CURRENT_RAW_SCHEMA).awaitTermination()
+    merge.take("current", raw_dir, CURRENT_RAW_SCHEMA)
     everything = spark.read.parquet(raw_dir)
     no_legacy = spark.createDataFrame([], LEGACY_RAW_SCHEMA)
     expected = silver.silver_trips(no_legacy, everything)
     got = merge.read()
     assert_same_multiset(spark_rows(got), spark_rows(expected), "merge")
+    # The stored copies are in buckets, so the newest are found without a shuffle.
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    merge.compact()
+    assert_same_multiset(spark_rows(merge.read()), spark_rows(expected), "compacted")
+    assert_same_multiset(spark_rows(got), spark_rows(expected), "read before")
     ids = {r["ride_id"]: r for r in got.collect()}
     assert set(ids) == {"r1", "r3", None}
     assert ids["r1"]["trip_duration_seconds"] == 720

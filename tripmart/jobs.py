@@ -475,9 +475,24 @@ def landing_to_bronze(spark: SparkSession, root: str, run_time: _dt.datetime | N
     audit = lake.overwrite(landing.audit_headers(objects, members, lines), "landing", "header_audit")
     if abort_on_mismatch and audit.limit(1).count() > 0:
         raise ValueError("header audit found files whose header does not match their era")
-    landing_root = lake.path("landing", f"months-{bronze.load_name(run_time)}")
-    bronze.archives_to_landing(objects, members, lines, lake, landing_root)
-    return bronze.load_raw(spark, lake, landing_root, run_time)["current"]
+    name = f"months-{bronze.load_name(run_time)}"
+    bronze.archives_to_landing(objects, members, lines, lake, name)
+    return bronze.load_raw(lake, name, run_time)["current"]
+
+
+def added_columns_load(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
+                       namespace: str | None = None) -> DataFrame:
+    """Load all landed months with the columns they add; how many rows fill each column.
+
+    The tables go to ``namespace``, by default one of this run's own, so that a trial
+    leaves the production tables alone."""
+    lake = _lake(spark, root)
+    legacy, current = raw_tables(spark, root)
+    name = fresh_name("months")
+    bronze.archives_to_landing(*_archive_inputs(spark, root), lake, name)
+    return bronze.load_with_added_columns(
+        lake, {"legacy": legacy, "current": current}, name, run_time or _dt.datetime.now(_dt.timezone.utc),
+        namespace or fresh_name("bronze").replace("-", "_"))
 
 
 def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
@@ -491,40 +506,44 @@ def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_lake(spark: SparkSession, root: str, job: str) -> Lakehouse:
-    """A folder of its own for one run of a streaming job."""
-    return Lakehouse(spark, _lake(spark, root).path("stream_runs", fresh_name(job)))
+def _stream_name(spark: SparkSession, root: str, name: str, *tables: str) -> str:
+    """``name`` for these deliveries of the input tables: a file put in place of another is a new input."""
+    files = []
+    for table in tables:
+        place = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{table}.parquet"))
+        status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+        files.append((table, (status.getModificationTime(), status.getLen()) if status.isFile() else None))
+    return f"{name}_{hashlib.sha1(repr(files).encode()).hexdigest()[:8]}"
 
 
 def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Land the archives, then take the landed files with a file stream.
+    """Land the archives if that was not done yet, and append what landed to the raw tables.
 
-    The stream runs twice: the second run resumes from its checkpoint and
-    takes nothing again.  Returns the current-era rows the stream appended."""
+    The stream goes on where it stopped, so a second call takes nothing again. Returns the
+    current-era rows that it appended so far."""
     from tripmart.streaming.bronze_stream import BronzeStream
-    lake = _stream_lake(spark, root, "bronze-stream")
-    landing_root = lake.path("landing", "months")
-    bronze.archives_to_landing(*_archive_inputs(spark, root), lake, landing_root)
-    stream = BronzeStream(lake, landing_root)
-    stream.run_available(max_files_per_trigger=25)
-    stream.run_available(max_files_per_trigger=25)
+    lake = _lake(spark, root)
+    name = _stream_name(spark, root, "file_stream", "archive_objects", "archive_members", "landing_lines")
+    if not lake.exists(bronze.LANDING_NAMESPACE, name):
+        bronze.archives_to_landing(*_archive_inputs(spark, root), lake, name)
+    stream = BronzeStream(lake, name, name)
+    stream.run_available()
     return stream.read("current")
 
 
 def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge both raw tables, read as append-only streams, into silver."""
+    """Bring the stored silver table up to date with both raw tables, read as append-only streams."""
     from tripmart.schemas import CURRENT_RAW_SCHEMA, LEGACY_RAW_SCHEMA
     from tripmart.streaming.silver_merge import SilverMerge
-    merge = SilverMerge(_stream_lake(spark, root, "silver-merge"))
+    merge = SilverMerge(_lake(spark, root), _stream_name(spark, root, "silver_copies", *bronze.RAW_TABLES.values()))
     for era, schema in (("legacy", LEGACY_RAW_SCHEMA), ("current", CURRENT_RAW_SCHEMA)):
-        path = os.path.join(root, f"trips_raw_{era}.parquet")
-        merge.start(era, path, schema).awaitTermination()
+        merge.take(era, os.path.join(root, f"trips_raw_{era}.parquet"), schema)
     return merge.read()
 
 
 def station_hour_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Departures per station and hour maintained from the current raw stream."""
+    """Departures per station and hour, brought up to date with the current raw stream."""
     from tripmart.streaming.station_hour import StationHourStream
-    stream = StationHourStream(_stream_lake(spark, root, "station-hour"))
-    stream.start(os.path.join(root, "trips_raw_current.parquet")).awaitTermination()
+    stream = StationHourStream(_lake(spark, root), _stream_name(spark, root, "station_hour", "trips_raw_current"))
+    stream.take(os.path.join(root, "trips_raw_current.parquet"))
     return stream.read()

@@ -66,10 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")),
-                                  "_checkpoints")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(_warehouse(spark), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
@@ -80,10 +77,15 @@ def lake_root(spark: SparkSession) -> str:
     ``spark.tripmart.lake.dir`` when set, else a ``tripmart`` folder in the
     session's warehouse directory.
     """
-    configured = spark.conf.get(LAKE_CONF, None)
-    if configured:
-        return configured
-    return os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "tripmart")
+    return spark.conf.get(LAKE_CONF, None) or os.path.join(_warehouse(spark), "tripmart")
+
+
+def _warehouse(spark: SparkSession) -> str:
+    """The warehouse folder. On a cluster it must have been set, as its default is a local one."""
+    local = spark.sparkContext.master.startswith("local")
+    if not local and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError("name a folder that all executors share in spark.checkpoint.dir and spark.tripmart.lake.dir")
+    return _strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def fresh_name(prefix: str) -> str:

@@ -1,10 +1,7 @@
 """Month CSVs assembled from archive member lines, and their landing.
 
 A month's records are its members' lines in path order, each member's first
-line being its header.  Record numbers are computed without sorting a whole
-month (or a whole member) in one task: lines are numbered inside blocks of
-``block_size`` line numbers per member, and a small per-(member, block)
-count table, cumulated per month, supplies each block's offset.
+line being its header.  No task sorts or numbers a whole month or a whole file.
 """
 
 from __future__ import annotations
@@ -24,8 +21,7 @@ from tripmart.functions.text import (
 )
 from tripmart.schemas import CURRENT_CSV_COLUMNS, LEGACY_CSV_COLUMNS
 from tripmart.sources.archives import routed_members
-
-BLOCK_SIZE = 1 << 16
+from tripmart.sources.tables import stored
 
 
 def era_of_month(month_key, legacy_years=LEGACY_YEARS, current_years=CURRENT_YEARS) -> Column:
@@ -35,40 +31,42 @@ def era_of_month(month_key, legacy_years=LEGACY_YEARS, current_years=CURRENT_YEA
             .when(year.isin(list(current_years)), F.lit("current")))
 
 
-def numbered_lines(routed: DataFrame, lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+LINE_ORDER = ["month_key", "sort_path", "member_id", "line_no"]
+
+
+def numbered_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of routed members, copies removed, with their month record number.
 
-    Columns: month_key, member_id, line_no, line_bytes, text, is_header,
-    record_no (0 for every member's first line; 1.. for data lines in month
-    order).  The month header is chosen separately (see :func:`month_headers`).
+    Columns: month_key, member_id, sort_path, is_header, text, record_no (0 for every
+    member's first line; 1.. for data lines in month order).  The month header is chosen
+    separately (see :func:`month_headers`).
+
+    The lines are shuffled once, by ranges of their order, so a large file spreads over many
+    tasks. Each task numbers its own lines; a row per task and file then tells how many
+    records come before.
     """
-    block = F.floor(F.col("line_no") / F.lit(block_size)).cast("bigint")
-    ln = (lines.select("member_id", "line_no", "line_bytes")
-          .join(routed.select("member_id", "month_key", "sort_path"), ["member_id"])
-          .withColumn("block", block))
-    in_block = Window.partitionBy("member_id", "block").orderBy("line_no")
-    ln = (ln.withColumn("_prev", F.lag("line_no").over(in_block))
-            .withColumn("_rank", F.dense_rank().over(in_block))
-            .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
-            .drop("_prev"))
-    first_line = lines.groupBy("member_id").agg(F.min("line_no").alias("_first"))
-    ln = (ln.join(first_line, ["member_id"])
-            .withColumn("is_header", F.col("line_no") == F.col("_first"))
-            .withColumn("_header_block", F.floor(F.col("_first") / F.lit(block_size)).cast("bigint"))
-            .drop("_first"))
-    counts = (ln.groupBy("member_id", "block", "month_key", "sort_path")
-              .agg(F.count_if(~F.col("is_header")).alias("_n")))
-    month_order = (Window.partitionBy("month_key").orderBy("sort_path", "member_id", "block")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = (counts.withColumn("_offset", F.sum("_n").over(month_order) - F.col("_n"))
-               .select("member_id", "block", "_offset"))
-    rank_in_block = F.col("_rank") - F.when(F.col("block") == F.col("_header_block"), 1).otherwise(0)
-    out = ln.join(offsets, ["member_id", "block"])
-    return out.select(
-        "month_key", "member_id", "line_no", "line_bytes", "sort_path", "is_header",
-        drop_final_cr(decode_utf8("line_bytes")).alias("text"),
-        F.when(F.col("is_header"), F.lit(0).cast("bigint"))
-         .otherwise(F.col("_offset") + rank_in_block).cast("bigint").alias("record_no"))
+    routed = stored(routed.select("member_id", "month_key", "sort_path"), "routed-members")
+    ranged = lines.select("member_id", "line_no", "line_bytes").join(routed, "member_id").repartitionByRange(*LINE_ORDER)
+    # Copies are in the same range, so removing them moves no row.
+    ordered = ranged.dropDuplicates(LINE_ORDER).sortWithinPartitions(*LINE_ORDER)
+    task = F.spark_partition_id()
+    placed = stored(ordered.select(
+        "month_key", "sort_path", "member_id", drop_final_cr(decode_utf8("line_bytes")).alias("text"),
+        task.alias("task"), (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("place")),
+        "ordered-lines")
+    runs = placed.groupBy("month_key", "sort_path", "member_id", "task").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    of_member = Window.partitionBy("month_key", "member_id").orderBy("task")
+    earlier = Window.partitionBy("month_key").orderBy("sort_path", "member_id", "task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    runs = runs.withColumn("headers", (F.row_number().over(of_member) == 1).cast("int")).withColumn(
+        "before", F.coalesce(F.sum(F.col("n") - F.col("headers")).over(earlier), F.lit(0)))
+    runs = stored(runs.select("task", "member_id", "first", "headers", "before"), "line-runs")
+    inside = F.col("place") - F.col("first")
+    is_header = (inside == 0) & (F.col("headers") == 1)
+    return placed.join(runs, ["task", "member_id"]).select(
+        "month_key", "member_id", "sort_path", is_header.alias("is_header"), "text",
+        F.when(is_header, F.lit(0)).otherwise(F.col("before") + inside + 1 - F.col("headers")).cast("bigint").alias("record_no"))
 
 
 def month_headers(numbered: DataFrame) -> DataFrame:
@@ -139,8 +137,8 @@ def audit_headers(objects: DataFrame, members: DataFrame, lines: DataFrame) -> D
 
 def malformed_landing_records(objects: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines that are not UTF-8, are empty, or have the wrong field count."""
-    routed = routed_members(objects, members).select("member_id", "month_key")
-    first_no = lines.groupBy("member_id").agg(F.min("line_no").alias("_first"))
+    routed = stored(routed_members(objects, members).select("member_id", "month_key"), "routed-members")
+    first_no = stored(lines.groupBy("member_id").agg(F.min("line_no").alias("_first")), "first-lines")
     data = (lines.dropDuplicates(["member_id", "line_no"])
             .join(routed, ["member_id"]).join(first_no, ["member_id"])
             .filter(F.col("line_no") != F.col("_first")))

@@ -4,94 +4,55 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import normalize_header_tokens
-from tripmart.schemas import all_string_schema, table_column_name
-from tripmart.sources.bronze import CSV_OPTIONS, ERA_COLUMNS, ERA_YEARS, RAW_TABLES, iso_utc
-from tripmart.sources.landing import expected_tokens_for
-from tripmart.sources.tables import Lakehouse
-
-STREAM_NAMESPACE = "bronze_stream"
-
-
-def _era_of_path(path_col) -> F.Column:
-    year = F.regexp_extract(path_col, r"year=(\d{4})", 1).cast("int")
-    return (F.when(year.isin(list(ERA_YEARS["legacy"])), F.lit("legacy"))
-            .when(year.isin(list(ERA_YEARS["current"])), F.lit("current")))
-
-
-def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """First line of each file: the row of its first block with the lowest
-    position (one distributed read, one row per file)."""
-    lines = (spark.read.text(paths)
-             .select("value", F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_block_start").alias("block_start"),
-                     F.monotonically_increasing_id().alias("pos")))
-    first = F.min_by("value", "pos")
-    return lines.filter(F.col("block_start") == 0).groupBy("path").agg(first.alias("header"))
+from tripmart.sources.bronze import ERA_YEARS, LANDING_NAMESPACE, RAW_TABLES, add_lineage, bound_records, iso_utc
+from tripmart.sources.landing import expected_tokens_for, header_text
+from tripmart.sources.tables import RAW_NAMESPACE, Lakehouse
 
 
 class BronzeStream:
-    """One stream per era over the landing folder, appending to the era's raw table."""
-
-    def __init__(self, lake: Lakehouse, landing_root: str, name: str = "bronze_ingest"):
-        self.lake = lake
-        self.landing_root = landing_root
-        self.name = name
-
-    def checkpoint(self, era: str) -> str:
-        return self.lake.path("streams", f"{self.name}_{era}")
-
-    def table_path(self, era: str) -> str:
-        return self.lake.path(STREAM_NAMESPACE, RAW_TABLES[era])
-
-    def _process(self, era: str):
-        spark = self.lake.spark
-        table_path = self.table_path(era)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            stamp = iso_utc(_dt.datetime.now(_dt.timezone.utc))
-            paths = [r["source_file"] for r in batch.select("source_file").distinct().collect()]
-            if not paths:
-                return
-            audit = (file_headers(spark, paths)
-                     .filter(normalize_header_tokens("header") != expected_tokens_for(F.lit(era)))
-                     .withColumn("batch_id", F.lit(batch_id)))
-            (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("batch_id").parquet(self.lake.path("streams", f"{self.name}_audit_{era}")))
-            rows = (batch.withColumn("ingestion_timestamp", F.lit(stamp))
-                         .withColumn("schema_era", F.lit(era))
-                         .withColumn("batch_id", F.lit(batch_id)))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(table_path))
-
-        return handle
-
-    def start(self, era: str, max_files_per_trigger: int | None = None):
-        spark = self.lake.spark
-        schema = all_string_schema([table_column_name(c) for c in ERA_COLUMNS[era]])
-        reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = (reader.option("recursiveFileLookup", "true").csv(self.landing_root)
-                  .withColumn("source_file", F.col("_metadata.file_path"))
-                  .filter(_era_of_path(F.col("source_file")) == era))
-        return (stream.writeStream.foreachBatch(self._process(era))
-                .option("checkpointLocation", self.checkpoint(era))
-                .trigger(availableNow=True).start())
-
-    def run_available(self, max_files_per_trigger: int | None = None) -> None:
-        """Take every file not yet taken, for both eras, then stop."""
-        for era in RAW_TABLES:
-            q = self.start(era, max_files_per_trigger)
-            q.awaitTermination()
+    """A stream over the landed files that appends each to its era's raw table.
+
+    Every micro-batch is one load of each raw table, named after the batch: when a batch
+    comes again after a stop, it replaces what it wrote before. Files whose header differs
+    from their era's are listed in ``ops.<name>_audit``, files of years that no era takes in
+    ``ops.<name>_left_out``.
+    """
+
+    def __init__(self, lake: Lakehouse, landed: str = "months", name: str = "bronze_stream"):
+        self.lake, self.name = lake, name
+        self.folder = lake.path(LANDING_NAMESPACE, landed)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        stamp, load = iso_utc(_dt.datetime.now(_dt.timezone.utc)), f"{self.name}-{batch_id}"
+        year = F.substring("month", 1, 4).cast("int")
+        era = F.when(year.isin(list(ERA_YEARS["legacy"])), "legacy").when(year.isin(list(ERA_YEARS["current"])), "current")
+        batch = batch.withColumn("era", era)
+        headers = batch.filter(F.col("part") == "000000")
+        odd = headers.filter(normalize_header_tokens(header_text(F.col("value").cast("binary"))) != expected_tokens_for(era))
+        self.lake.put_load(odd.select("source_file", "era", F.col("value").alias("header")), "ops", f"{self.name}_audit", load)
+        left_out = headers.filter(F.col("era").isNull()).select("source_file", "month")
+        self.lake.put_load(left_out, "ops", f"{self.name}_left_out", load)
+        for name, table in RAW_TABLES.items():
+            rows = add_lineage(bound_records(batch.filter(F.col("era") == name), name), name, stamp)
+            self.lake.put_load(rows, RAW_NAMESPACE, table, load)
+
+    def run_available(self, max_files_per_trigger: int = 1000) -> None:
+        """Take every file not yet taken, then stop."""
+        file = F.col("_metadata.file_path")
+        lines = (self.lake.spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+                 .option("maxFilesPerTrigger", max_files_per_trigger).text(self.folder))
+        stream = lines.select(
+            F.regexp_extract(file, r"month=(\d{6})", 1).alias("month"), F.regexp_extract(file, r"part=(\d+)", 1).alias("part"),
+            "value", F.regexp_replace(file, "/part=[^/]*/[^/]*$", "").alias("source_file"))
+        (stream.writeStream.foreachBatch(self._append)
+         .option("checkpointLocation", self.lake.path("streams", self.name))
+         .trigger(availableNow=True).start().awaitTermination())
 
     def read(self, era: str) -> DataFrame:
-        spark = self.lake.spark
-        cols = [table_column_name(c) for c in ERA_COLUMNS[era]] + [
-            "source_file", "ingestion_timestamp", "schema_era"]
-        if not self.lake.exists(STREAM_NAMESPACE, RAW_TABLES[era]):
-            return spark.createDataFrame([], all_string_schema(cols))
-        return spark.read.parquet(self.table_path(era)).select(*cols)
+        """The rows that this stream appended to an era's raw table."""
+        loads = [x for x in self.lake.parts(RAW_NAMESPACE, RAW_TABLES[era]) if x.startswith(f"{self.name}-")]
+        return self.lake.read(RAW_NAMESPACE, RAW_TABLES[era], loads)

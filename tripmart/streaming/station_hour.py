@@ -1,11 +1,10 @@
 """Departures per station and hour, maintained from the current-era raw stream.
 
-Each micro-batch merges into an incremental silver state (see
-:mod:`tripmart.streaming.silver_merge`) and turns the changed rides into
-count deltas: the old silver row of a ride counts -1 in its old group and
-the new one +1 in its new group.  Each batch adds its changes as files of its own,
-and reading sums them up, so late rows and corrected copies update past groups
-and no lateness cutoff ever drops a row.
+Each micro-batch adds its rides to the stored copies (see :mod:`tripmart.streaming.silver_merge`)
+and turns the rides it touches into count changes: a ride's former silver row counts -1 in
+its group and the new one +1. A batch's changes are one load of their own, and reading sums
+them up, so late rows and corrected copies update past groups and no lateness cutoff ever
+drops a row.
 """
 
 from __future__ import annotations
@@ -13,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.dedup import keep_latest
 from tripmart.operators.filters import mart_eligible
 from tripmart.schemas import CURRENT_RAW_SCHEMA, MART_COLUMNS
-from tripmart.sources.tables import Lakehouse
+from tripmart.sources.tables import GOLD_NAMESPACE, Lakehouse
 from tripmart.streaming.silver_merge import SilverMerge
 
 KEYS = ["start_station_id", "start_station_name", "trip_date", "trip_hour"]
@@ -34,36 +34,24 @@ def _contributions(silver_rows: DataFrame, sign: int) -> DataFrame:
 
 class StationHourStream:
     def __init__(self, lake: Lakehouse, name: str = "station_hour"):
-        self.lake = lake
-        self.name = name
-        self.merge = SilverMerge(lake, name=f"{name}_silver")
-
-    @property
-    def mart_path(self) -> str:
-        return self.lake.path("streams", f"{self.name}_mart")
-
-    def apply_change(self, old_rows: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        """Store the batch's changes of the counts in a folder of its own.
-
-        A complete folder is kept when the batch comes again after a stop: the silver
-        state may then hold the batch already and show no change any more.
-        """
-        if self.lake.exists("streams", f"{self.name}_mart/batch={batch_id}/_SUCCESS"):
-            return
-        changes = _contributions(new_rows, 1).unionByName(_contributions(old_rows, -1))
+        self.lake, self.name = lake, f"{name}_changes"
+        self.merge = SilverMerge(lake, name=f"{name}_copies")
+
+    def count_changes(self, batch: str) -> None:
+        """Store how a batch changes the counts; the same batch again gives the same load."""
+        before, new = self.merge.touched(batch)
+        after = keep_latest(before.unionByName(new))
+        changes = _contributions(self.merge.silver(after), 1).unionByName(_contributions(self.merge.silver(before), -1))
         sums = changes.groupBy(*KEYS).agg(*(F.sum(c).cast("bigint").alias(c) for c in CHANGES))
-        sums.filter(" OR ".join(f"{c} <> 0" for c in CHANGES)).write.mode("overwrite").parquet(
-            f"{self.mart_path}/batch={batch_id}")
+        self.lake.put_load(sums.filter(" OR ".join(f"{c} <> 0" for c in CHANGES)), GOLD_NAMESPACE, self.name, batch)
 
-    def start(self, raw_path: str, max_files_per_trigger: int | None = None):
-        return self.merge.start("current", raw_path, CURRENT_RAW_SCHEMA,
-                                on_change=self.apply_change,
-                                max_files_per_trigger=max_files_per_trigger)
+    def take(self, raw_path: str, max_files_per_trigger: int = 1000) -> None:
+        """Count all files of the raw table that were not taken yet, then stop."""
+        self.merge.take("current", raw_path, CURRENT_RAW_SCHEMA, max_files_per_trigger, self.count_changes)
 
     def read(self) -> DataFrame:
         """The counts: the sum of all batches' changes, without groups that came to nothing."""
-        changes = self.lake.spark.read.parquet(self.mart_path)
-        return (changes.groupBy(*KEYS)
+        return (self.lake.read(GOLD_NAMESPACE, self.name).groupBy(*KEYS)
                 .agg(F.sum("d_trips").cast("bigint").alias("trip_count"),
                      F.sum("d_member").cast("bigint").alias("member_trip_count"),
                      F.sum("d_casual").cast("bigint").alias("casual_trip_count"))
