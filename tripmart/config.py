@@ -33,9 +33,6 @@ CURRENT_YEARS: tuple[int, ...] = tuple(range(2020, 2027))
 YEARLY_ARCHIVE_YEARS: tuple[int, int] = (2014, 2023)
 MONTHLY_ARCHIVE_RANGE: tuple[str, str] = ("202401", "202605")
 
-# Leading bytes of a readable zip archive.
-ZIP_MAGIC = b"PK\x03\x04"
-
 # Quick-build slice token.
 CI_SLICE_TOKEN = "202401"
 

@@ -42,6 +42,7 @@ from tripmart.sources.tables import (
     Lakehouse,
     raw_tables,
     read_input,
+    stored,
 )
 
 
@@ -328,7 +329,8 @@ def check_net_flow_arithmetic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_totals_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    s = _silver(spark, root)
+    # Stored once, as both totals come from it.
+    s = stored(_silver(spark, root), "silver-trips")
     return checks.check_totals_reconcile(s, marts.trips_by_station_hour(s))
 
 
@@ -504,6 +506,22 @@ def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None
     return refresh.daily_refresh(lake, *_archive_inputs(spark, root), legacy, current, run_time, as_of)
 
 
+def changed_days_refresh(spark: SparkSession, root: str, since: _dt.datetime | None = None) -> DataFrame:
+    """Apply the newest load to silver and the marts; the days whose figures it moved.
+
+    Rows ingested from ``since`` on (by default the latest ingestion time) are the load, all
+    others what was there before. The tables get a namespace of this run's own."""
+    from tripmart.plans.changed_days import ChangedDays
+    trips = _trips(spark, root)
+    if since is None:
+        since = trips.agg(F.max("ingestion_timestamp")).head()[0]
+    is_new = F.coalesce(F.col("ingestion_timestamp") >= F.lit(since).cast("timestamp"), F.lit(False))
+    run = fresh_name("changed_days").replace("-", "_")
+    state = ChangedDays(_lake(spark, root), run, run)
+    state.build(trips.filter(~is_new))
+    return state.refresh(trips.filter(is_new), "newest")
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_name(spark: SparkSession, root: str, name: str, *tables: str) -> str:

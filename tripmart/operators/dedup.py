@@ -34,11 +34,3 @@ def keep_latest(df: DataFrame, keys: Sequence[str] = ("ride_id",),
     return (df.withColumn("_copy_rank", F.row_number().over(w))
               .filter(F.col("_copy_rank") == 1)
               .drop("_copy_rank"))
-
-
-def rank_copies(df: DataFrame, keys: Sequence[str] = ("ride_id",),
-                time_col: str = "ingestion_timestamp", name: str = "copy_rank") -> DataFrame:
-    """Every row with its rank among the copies of its key (1 = newest)."""
-    order = newest_first_order(df, time_col, exclude=keys)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))

@@ -16,6 +16,7 @@ from tripmart.functions.timestamps import parse_timestamp_iso
 from tripmart.operators.dedup import keep_latest
 from tripmart.operators.filters import filter_mart_eligible
 from tripmart.schemas import TRIP_VALUE_COLUMNS
+from tripmart.sources.tables import stored
 
 
 def _eq_keys(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -222,7 +223,8 @@ def grow_raw_for_reload(raw: DataFrame, reload_text: Column) -> DataFrame:
     """Raw rows plus, once more, every row of each source file's latest load,
     stamped with ``reload_text`` as its ingestion time."""
     ts = parse_timestamp_iso("ingestion_timestamp")
-    latest = raw.groupBy("source_file").agg(F.max(ts).alias("_latest"))
+    # One row per file: stored, so that Spark knows its size and leaves the raw rows where they are.
+    latest = stored(raw.groupBy("source_file").agg(F.max(ts).alias("_latest")), "latest-loads")
     again = (raw.join(latest, ["source_file"])
              .filter(ts == F.col("_latest"))
              .drop("_latest")
