@@ -32,12 +32,12 @@ def sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, object]],
-               schema: str) -> DataFrame:
+               schema: str, limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` mapped by ``function``, which turns a slice into its output columns by name."""
     arrow = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
+        for part in sliced(batches, limit):
             columns = function(part)
             arrays = [columns[f.name] if isinstance(columns[f.name], (pa.Array, pa.ChunkedArray))
                       else pa.array(columns[f.name], f.type) for f in arrow]

@@ -28,6 +28,8 @@ LEAST = 30
 TOP = 2000
 SHARE_INSIDE = 80
 PHRASES_AT_ONCE = 4_000_000
+# Splitting texts takes some sixty times their size.
+SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -139,7 +141,7 @@ def _reach(ids: DataFrame, phrases: np.ndarray, n_words: int, length: int | None
                 ends = known.phrase[states]
                 on = np.append(words, np.int32(-1))[np.minimum(places + length, len(words))]
                 going = (ends >= 0) & (on >= 0)
-                keys, n = np.unique(ends[going] * step + on[going], return_counts=True)
+                keys, n = np.unique(ends[going].astype(np.int64) * step + on[going], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
         if length is None:
             seen = np.flatnonzero(counts)
@@ -165,7 +167,7 @@ def _reach(ids: DataFrame, phrases: np.ndarray, n_words: int, length: int | None
 def frequent_phrases(docs: DataFrame, at_once: int = PHRASES_AT_ONCE) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Totals per language, frequent words with their ids, and frequent phrases with their counts."""
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    counted = store(map_slices(texts, _count_words, "lang string, word string, hash long, n long")
+    counted = store(map_slices(texts, _count_words, "lang string, word string, hash long, n long", SLICE_BYTES)
                     .groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
                     .where((F.col("n") >= LEAST) | F.col("word").isNull()), "word-counts")
     totals = counted.where("word IS NULL").select("lang", "n")
@@ -190,7 +192,7 @@ def frequent_phrases(docs: DataFrame, at_once: int = PHRASES_AT_ONCE) -> tuple[D
                                              ["id", "lang", "word", "n"])
 
     words = store(words.mapInArrow(number, "id int, lang string, word string, n long"), "words")
-    ids = store(map_slices(texts, encode, "ids binary"), "word-ids")
+    ids = store(map_slices(texts, encode, "ids binary", SLICE_BYTES), "word-ids")
     level = words.select(F.array("id").alias("words"))
     levels = []
     for length in range(1, LONGEST):

@@ -39,10 +39,11 @@ class PhraseTrie:
         # Nodes are numbered in the order of their creation; states are their places.
         sizes = np.diff(np.append(first, len(parent)))
         state = np.concatenate([np.arange(n_words), np.repeat(bases, sizes) + digit])
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
+        kind = np.int32 if size < 1 << 31 else np.int64
+        self.base, self.check = np.zeros(size, kind), np.full(size, -1, kind)
         self.base[state[parent[first]]] = bases
         self.check[state[n_words:]] = state[parent]
-        self.phrase = np.full(size, -1, np.int64)
+        self.phrase = np.full(size, -1, np.int32)
         self.phrase[state[node]] = np.arange(len(phrases))
 
     def walk(self, words: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
