@@ -63,6 +63,13 @@ def test_routing(listing):
             assert got[mid] == (month, reason), mid
 
 
+def test_members_listed_by_kind_of_archive(listing):
+    yearly = {tuple(r) for r in archives.expand_yearly_archives(*listing).select("archive", "month_key", "member_id").collect()}
+    assert yearly == {("2016-tripdata.zip", "201601", 10), ("2016-tripdata.zip", "201602", 11), ("2020-tripdata.zip", "202001", 21)}
+    monthly = {tuple(r) for r in archives.expand_monthly_archives(*listing).select("archive", "month_key", "member_id").collect()}
+    assert monthly == {("202401-tripdata.zip", "202401", m) for m in (30, 31, 32)}
+
+
 def test_coverage(listing):
     cov = {r["archive"]: (r["status"], r["n_months"])
            for r in archives.archive_coverage(*listing, years=(2015, 2016),

@@ -7,6 +7,8 @@ from tripmart import jobs
 from tripmart.oracles import oracle_queries
 
 NAMES = sorted(oracle_queries())
+# Reports of rare faults, which these tables do not hold; test_fleet_and_stations.py builds some.
+RARE_FAULTS = ("station_name_conflicts", "synthetic_id_collisions")
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -14,7 +16,7 @@ def test_job_matches_reference_sql(spark, root_small, name):
     df = getattr(jobs, name)(spark, root_small)
     n = compare_with_sql(df, oracle_queries()[name], root_small, name)
     # Checks may rightly find nothing; every other job returns rows here.
-    assert n > 0 or name.startswith("check_")
+    assert n > 0 or name.startswith("check_") or name in RARE_FAULTS
 
 
 def test_mart_totals_equal_eligible_rows(spark, root_small):

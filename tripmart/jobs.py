@@ -33,7 +33,19 @@ from tripmart.functions import (
 from tripmart.operators import checks
 from tripmart.operators import filters as P
 from tripmart.operators.dedup import keep_latest as _keep_latest
-from tripmart.plans import analysis, conform, demand, marts, refresh, silver, stations, typing_losses
+from tripmart.plans import (
+    analysis,
+    conform,
+    demand,
+    durations,
+    fleet,
+    marts,
+    refresh,
+    silver,
+    station_versions,
+    stations,
+    typing_losses,
+)
 from tripmart.session import fresh_name, lake_root
 from tripmart.sources import archives, bronze, landing
 from tripmart.sources.tables import (
@@ -294,6 +306,51 @@ def station_era_crosswalk(spark: SparkSession, root: str, max_metres: int = 100)
     return lake.overwrite(stations.station_era_crosswalk(positions, max_metres), GOLD_NAMESPACE, "station_era_crosswalk")
 
 
+def station_dimension(spark: SparkSession, root: str, max_metres: int = 250) -> DataFrame:
+    """Store the stations with dated versions of their names and places."""
+    months = station_versions.station_months(_silver(spark, root))
+    return _lake(spark, root).overwrite(station_versions.station_dimension(months, max_metres),
+                                        GOLD_NAMESPACE, "station_dimension")
+
+
+def undocked_trip_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas where trips start or end away from any station, candidates for new ones."""
+    return station_versions.undocked_trip_areas(_silver(spark, root, SilverOptions(keep_incomplete=True)))
+
+
+def peak_bikes_in_use(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's greatest number of bikes on the road at once, and the hours ridden."""
+    return fleet.peak_bikes_in_use(_silver(spark, root, SilverOptions(keep_incomplete=True)))
+
+
+def daily_rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which bikes to carry between stations each day, over the least distance."""
+    trips = stored(_silver(spark, root), "silver-trips")
+    return fleet.daily_rebalancing_plan(marts.station_net_flow_by_id(trips), fleet.station_places(trips))
+
+
+def trip_duration_estimates(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Estimate the last ``days`` days' trips from those before, beside their actual durations.
+
+    What was learned is stored as ``gold.trip_duration_types``, ``_bands`` and ``_routes``
+    and ``gold.trip_duration_places``, with which ``durations.estimate_durations`` answers
+    for any two stations.
+    """
+    lake = _lake(spark, root)
+    trips = stored(P.filter_mart_eligible(_silver(spark, root)).select(
+        "ride_id", "started_at", "trip_duration_seconds", "rider_type", "start_station_id", "end_station_id",
+        "start_lat", "start_lng", "end_lat", "end_lng"), "eligible-trips")
+    latest = F.lit(trips.agg(F.max(F.to_date("started_at"))).head()[0]).cast("date")
+    is_earlier = F.to_date("started_at") <= F.date_sub(latest, days)
+    earlier = trips.filter(is_earlier)
+    places = lake.overwrite(fleet.station_places(earlier), GOLD_NAMESPACE, "trip_duration_places")
+    learned = {name: lake.overwrite(table, GOLD_NAMESPACE, f"trip_duration_{name}")
+               for name, table in durations.learn_durations(earlier, places).items()}
+    asked = trips.filter(~is_earlier).select("ride_id", "start_station_id", "end_station_id", "rider_type",
+                                             F.col("trip_duration_seconds").alias("actual_seconds"))
+    return durations.estimate_durations(asked, places, learned).select("ride_id", "estimated_seconds", "actual_seconds")
+
+
 def typing_losses_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Raw texts that typing loses, by era, source month and column."""
     return typing_losses.typing_losses_by_month(*raw_tables(spark, root))
@@ -497,6 +554,20 @@ def added_columns_load(spark: SparkSession, root: str, run_time: _dt.datetime |
         namespace or fresh_name("bronze").replace("-", "_"))
 
 
+def raw_table_compaction(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """Drop the repeats that daily loads leave in the raw tables; rows before and after per month.
+
+    Compacts the stored raw tables of ``namespace``. By default it takes the delivered ones,
+    which it first makes known in a namespace of this run's own, without copying them."""
+    lake = _lake(spark, root)
+    if namespace is None:
+        namespace = fresh_name("bronze").replace("-", "_")
+        for table in bronze.RAW_TABLES.values():
+            place = os.path.join(os.path.abspath(root), f"{table}.parquet")
+            lake.put_parts(namespace, table, {"delivered": place}, read_input(spark, root, table).schema)
+    return bronze.compact_raw_tables(lake, namespace)
+
+
 def daily_refresh(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
                   as_of=None) -> DataFrame:
     """Land, load raw, rebuild silver and marts, and report all checks."""

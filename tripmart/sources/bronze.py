@@ -22,6 +22,7 @@ from tripmart.schemas import (
     all_string_schema,
     table_column_name,
 )
+from tripmart.session import fresh_name
 from tripmart.sources.archives import archive_coverage, routed_members
 from tripmart.sources.landing import audit_headers, era_of_month, month_headers, month_summary, numbered_lines
 from tripmart.sources.tables import RAW_NAMESPACE, Lakehouse
@@ -241,3 +242,30 @@ def load_changed_months(lake: Lakehouse, objects: DataFrame, members: DataFrame,
     report = landed.join(appended, "month_key", "left").select(
         "month_key", "schema_era", status.alias("status"), F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_appended"))
     return lake.put_load(report, "ops", "month_loads", load_name(run_time))
+
+
+def without_repeats(raw: DataFrame) -> DataFrame:
+    """Raw rows without their repeats: of rows that differ in nothing but their ingestion
+    time, the one with the latest stays as it is. Times that do not parse count as earliest."""
+    values = [c for c in raw.columns if c != "ingestion_timestamp"]
+    time = F.struct(parse_timestamp_iso("ingestion_timestamp").alias("time"), F.col("ingestion_timestamp").alias("text"))
+    return raw.groupBy(*values).agg(F.max(time).alias("latest")).select(
+        *[F.col("latest.text").alias(c) if c == "ingestion_timestamp" else F.col(c) for c in raw.columns])
+
+
+def compact_raw_tables(lake: Lakehouse, namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Replace both stored raw tables by their rows without repeats; rows before and after per month.
+
+    Each table is switched at once when its new rows are all written, so a stop at any time
+    leaves the old table or the new one. Loads that others append meanwhile stay.
+    """
+    counts = []
+    for era, table in RAW_TABLES.items():
+        loads = list(lake.parts(namespace, table))
+        before = lake.read(namespace, table, loads)
+        after = lake.put_load(without_repeats(before), namespace, table, fresh_name("compacted"), drop=loads)
+        for column, rows in (("rows_before", before), ("rows_after", after)):
+            counts.append(rows.groupBy(source_month_key("source_file").alias("month_key")).agg(F.count(F.lit(1)).alias("n"))
+                          .select(F.lit(era).alias("schema_era"), "month_key", F.lit(column).alias("counted"), "n"))
+    number = [F.coalesce(F.sum(F.when(F.col("counted") == c, F.col("n"))), F.lit(0)).alias(c) for c in ("rows_before", "rows_after")]
+    return reduce(DataFrame.unionByName, counts).groupBy("schema_era", "month_key").agg(*number)

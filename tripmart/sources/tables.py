@@ -145,13 +145,14 @@ class Lakehouse:
         self.put_load(df, namespace, name, fresh_name("load"))
         return self.read(namespace, name)
 
-    def put_load(self, df: DataFrame, namespace: str, name: str, load: str) -> DataFrame:
+    def put_load(self, df: DataFrame, namespace: str, name: str, load: str, drop: Iterable[str] = ()) -> DataFrame:
         """Append one load to a table; writing the same load again replaces it.
 
-        Columns that the table lacks are added to it. Returns the load's rows.
+        Columns that the table lacks are added to it. Loads to ``drop`` leave the table in
+        the same step. Returns the load's rows.
         """
         folder = self._write(df, namespace, name)
-        self.put_parts(namespace, name, {load: folder}, df.schema)
+        self.put_parts(namespace, name, {load: folder}, df.schema, drop=drop)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def put_parts(self, namespace: str, name: str, folders: dict[str, str], schema: StructType,
