@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import tempfile
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def test_moves_are_the_best_of_all(spark):
         assert (moved * metres).sum() == best
 
 
+def test_a_busy_day_is_planned_in_seconds():
+    # Made-up stations in a city of 10 by 10 km, each with up to three bikes too many or too few.
+    rng = np.random.default_rng(7)
+    givers, takers = rng.integers(0, 10_000, (2, 500, 2))
+    metres = np.hypot(*(givers[:, None] - takers[None]).transpose(2, 0, 1)).astype(np.int64)
+    give, need = rng.integers(1, 4, (2, 500))
+    began = time.process_time()
+    moved = fleet.least_distance_moves(metres, give, need)
+    assert time.process_time() - began < 3
+    assert moved.sum() == min(give.sum(), need.sum())
+    assert (moved.sum(1) <= give).all() and (moved.sum(0) <= need).all()
+
+
 def test_plan_keeps_to_each_days_stations(spark):
     day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     flow = spark.createDataFrame([(day, "a", -3), (day, "b", 1), (day, "c", 1), (day, "even", 0), (next_day, "b", -2)],

@@ -60,41 +60,62 @@ def station_places(silver: DataFrame) -> DataFrame:
 def least_distance_moves(metres: np.ndarray, can_give: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """How many bikes each giver (row) brings to each taker (column) over the least total distance.
 
-    Bikes are added along the shortest path from any giver with bikes left to any taker in
-    need. A path may take back earlier moves, which keeps the plan the best one for the
-    bikes moved so far.
+    Giver after giver brings its bikes along the shortest path to a taker in need. A path may
+    take back earlier moves, which keeps the plan the best one for the bikes moved so far.
+    Each taker has a price that makes up for the moves it would displace, so a search only
+    looks at the takers nearer than the one it ends at.
     """
+    if can_give.sum() > needed.sum():
+        # Every bike of the side with fewer must find its place.
+        return least_distance_moves(metres.T, needed, can_give).T
+    metres = np.ascontiguousarray(metres, np.int64)
     far = np.iinfo(np.int64).max // 4
+    price, need = np.zeros(len(needed), np.int64), needed.tolist()
+    brought: list[dict[int, int]] = [{} for _ in need]
+    through, shorter = np.empty(len(need), np.int64), np.empty(len(need), bool)
+    for source in np.argsort(-can_give, kind="stable").tolist():
+        left = int(can_give[source])
+        while left:
+            # Takers that were looked at are priced out of what follows.
+            open_price = price.copy()
+            distance = metres[source] - price
+            giver_before, taker_before = np.full(len(need), source), {source: -1}
+            passed: list[int] = []
+            passed_at: list[int] = []
+            while True:
+                taker = int(distance.argmin())
+                at = int(distance[taker])
+                if need[taker]:
+                    break
+                passed.append(taker)
+                passed_at.append(at)
+                distance[taker], open_price[taker] = far, -2 * far
+                for giver in brought[taker]:
+                    if giver not in taker_before:
+                        taker_before[giver] = taker
+                        np.subtract(metres[giver], open_price, through)
+                        through += at + int(price[taker]) - int(metres[giver, taker])
+                        np.less(through, distance, shorter)
+                        np.copyto(giver_before, giver, where=shorter)
+                        np.minimum(distance, through, distance)
+            price[passed] += np.array(passed_at, np.int64) - at
+            path, last = [], taker
+            while last >= 0:
+                giver = int(giver_before[last])
+                path.append((giver, last, taker_before[giver]))
+                last = path[-1][2]
+            bikes = min(left, need[taker], *[brought[back][g] for g, _, back in path if back >= 0])
+            for g, t, back in path:
+                brought[t][g] = brought[t].get(g, 0) + bikes
+                if back >= 0:
+                    brought[back][g] -= bikes
+                    if not brought[back][g]:
+                        del brought[back][g]
+            left -= bikes
+            need[taker] -= bikes
     moved = np.zeros(metres.shape, np.int64)
-    give, need = can_give.copy(), needed.copy()
-    rows, columns = np.arange(len(give)), np.arange(len(need))
-    while give.any() and need.any():
-        to_giver, to_taker = np.where(give > 0, 0, far), np.full(len(need), far)
-        giver_before, taker_before = np.zeros(len(need), np.int64), np.full(len(give), -1)
-        while True:
-            paths = to_giver[:, None] + metres
-            nearest = paths.argmin(axis=0)
-            shorter = paths[nearest, columns] < to_taker
-            giver_before[shorter], to_taker[shorter] = nearest[shorter], paths[nearest, columns][shorter]
-            undone = np.where(moved > 0, to_taker[None, :] - metres, far)
-            nearest = undone.argmin(axis=1)
-            shorter = undone[rows, nearest] < to_giver
-            if not shorter.any():
-                break
-            taker_before[shorter], to_giver[shorter] = nearest[shorter], undone[rows, nearest][shorter]
-        taker = int(np.where(need > 0, to_taker, far).argmin())
-        path, last = [], taker
-        while last >= 0:
-            giver = int(giver_before[last])
-            path.append((giver, last, int(taker_before[giver])))
-            last = path[-1][2]
-        bikes = min(need[taker], give[giver], *[moved[g, back] for g, _, back in path if back >= 0])
-        for g, t, back in path:
-            moved[g, t] += bikes
-            if back >= 0:
-                moved[g, back] -= bikes
-        give[giver] -= bikes
-        need[taker] -= bikes
+    for taker, givers in enumerate(brought):
+        moved[list(givers), taker] = list(givers.values())
     return moved
 
 
@@ -130,4 +151,7 @@ def daily_rebalancing_plan(net_flow: DataFrame, places: DataFrame) -> DataFrame:
     stations take about 8 MB for each of the few tables it needs.
     """
     uneven = net_flow.filter(F.col("net_flow") != 0).select("activity_date", "station_id", "net_flow")
-    return uneven.join(places, "station_id").groupBy("activity_date").applyInPandas(_plan_day, PLAN_SCHEMA)
+    # The rows are few but take long to plan, so tasks are not merged by their size.
+    tasks = int(net_flow.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return uneven.join(places, "station_id").repartition(tasks, "activity_date").groupBy(
+        "activity_date").applyInPandas(_plan_day, PLAN_SCHEMA)
