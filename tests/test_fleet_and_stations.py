@@ -109,6 +109,17 @@ def test_duration_estimates_learn_routes_and_distances(spark):
     assert durations.estimate_durations(asked, places, nothing).count() == 0
 
 
+def test_estimates_do_not_send_all_routes_to_every_task(spark):
+    route = "start_station_id string, end_station_id string"
+    learned = {"types": spark.createDataFrame([("member", 300.0, False), (None, 300.0, True)], "rider_type string, seconds double, is_any boolean"),
+               "bands": spark.createDataFrame([(3, 0.1)], "band int, offset double"),
+               "routes": spark.createDataFrame([("a", "b", 0.2)], f"{route}, offset double")}
+    places = spark.createDataFrame([("a", 40.7, -74.0)], "station_id string, lat double, lng double")
+    asked = spark.createDataFrame([("a", "b", "member")], f"{route}, rider_type string")
+    plan = durations.estimate_durations(asked, places, learned)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
+
+
 def test_duration_estimates_are_near_or_better_than_the_median(spark, root_small):
     rows = jobs.trip_duration_estimates(spark, root_small)
     trips = jobs.filter_mart_eligible(spark, root_small)

@@ -78,7 +78,11 @@ def estimate_durations(rides: DataFrame, places: DataFrame, learned: dict[str, D
     own = types.filter(~F.col("is_any")).select(F.col("rider_type").alias("_type"), F.col("seconds").alias("_own"))
     known = with_distance_band(rides, places).join(own, F.col("rider_type").eqNullSafe(F.col("_type")), "left")
     for name, keys in (("bands", ["band"]), ("routes", ["start_station_id", "end_station_id"])):
-        known = known.join(learned[name].withColumnRenamed("offset", f"_{name}"), keys, "left")
+        offsets = learned[name].withColumnRenamed("offset", f"_{name}")
+        if name == "routes":
+            # Equal offsets make small files of millions of routes, too many for every task to hold.
+            offsets = offsets.hint("merge")
+        known = known.join(offsets, keys, "left")
     offset = F.coalesce("_bands", F.lit(0.0)) + F.coalesce("_routes", F.lit(0.0))
     seconds = F.coalesce("_own", F.lit(any_type["seconds"] if any_type else None)) * F.exp(offset)
     return known.select(*rides.columns, seconds.alias("estimated_seconds")).filter(F.col("estimated_seconds").isNotNull())
