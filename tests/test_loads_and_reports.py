@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart import jobs
 from tripmart.functions.text import drop_final_cr, split_csv_fields
 from tripmart.functions.timestamps import parse_timestamp_any
-from tripmart.plans import demand, marts
+from tripmart.plans import analysis, demand, marts
 from tripmart.plans.conform import conform_current
 from tripmart.schemas import CURRENT_RAW_SCHEMA
 from tripmart.sources.tables import Lakehouse
@@ -122,3 +122,21 @@ def test_arrivals_name_a_station_without_a_name(spark):
     silver = spark.createDataFrame(rows, TRIPS.replace("trip_duration_seconds bigint", "ended_at timestamp"))
     names = {r["station_id"]: r["station_name"] for r in marts.station_net_flow(silver).collect()}
     assert names == {"S": "s", "T": "t"}
+
+
+def test_a_reload_repeats_rows_where_they_are(spark):
+    times = [("f", "1", "2024-01-01T00:00:00+00:00"), ("f", "2", "2024-01-02T00:00:00+00:00"), ("g", "3", "2024-01-01T00:00:00+00:00"),
+             ("h", "4", "soon")]
+    raw = spark.createDataFrame(times, "source_file string, ride_id string, ingestion_timestamp string")
+    grown = analysis.grow_raw_for_reload(raw, F.lit("later"))
+    assert sorted(tuple(r) for r in grown.collect()) == sorted([*times, ("f", "2", "later"), ("g", "3", "later")])
+    assert "Union" not in grown._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_versions_of_a_mart_are_compared_as_multisets(spark):
+    schema = "a string, b string, mean double"
+    before = [("x", None, 1.0), ("x", None, 1.0), ("y", "y", 2.0), (None, None, None)]
+    after = [(None, "x", 1.0), ("x", None, 1.0), ("y", "y", 2.0000000001), (None, None, None)]
+    tables = [spark.createDataFrame(rows, schema) for rows in (before, after, [])]
+    got = [tuple(analysis.multiset_difference(tables[i], tables[j], "m").head()) for i, j in ((0, 1), (0, 0), (0, 2), (2, 2))]
+    assert got == [("m", 4, 4, 2), ("m", 4, 4, 0), ("m", 4, 0, 4), ("m", 0, 0, 0)]
