@@ -50,7 +50,8 @@ class SilverMerge:
 
     def _write(self, trips: DataFrame, folder: str, batch: str) -> None:
         """Add the newest copy of each ride; one file for each bucket."""
-        rows = keep_latest(trips.select(*TRIP_COLUMNS)).repartition(self.n_buckets, "ride_id")
+        # Rows are dealt to their buckets once; the newest copies are found there.
+        rows = keep_latest(trips.select(*TRIP_COLUMNS).repartition(self.n_buckets, "ride_id"))
         table = self._table(folder)
         # A stream's batches belong to a session of their own.
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = '{batch}') SELECT * FROM {{rows}}", rows=rows)
