@@ -44,23 +44,27 @@ TOKENS_FULL = 64
 WINDOW = 5
 
 _WORD = re.compile(WORD_PATTERN)
+_BETWEEN_WORDS = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 
 
-def repeated_words(words: list[str], window: int = WINDOW) -> int:
+def repeated_words(words: list[str] | list[bytes], window: int = WINDOW) -> int:
     """Words inside windows that occur twice or more in the list, the first one included."""
     if len(words) <= window:
         return 0
-    # Equal windows have equal sums of hashes; most texts have no such pair.
+    # Equal windows have equal sums of hashes, so only windows that share a sum are compared.
     hashes = np.fromiter(map(hash, words), np.int64, len(words))
     size = len(words) - window + 1
-    sums = np.sort(sum(hashes[i : i + size] * (2 * i + 3) for i in range(window)))
-    if (sums[1:] != sums[:-1]).all():
+    sums = sum(hashes[i : i + size] * (2 * i + 3) for i in range(window))
+    ordered = np.sort(sums)
+    shared = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(shared):
         return 0
-    grams = list(zip(*(words[i:] for i in range(window)), strict=False))
+    starts = np.flatnonzero(np.isin(sums, shared)).tolist()
+    grams = [tuple(words[i : i + window]) for i in starts]
     counts = Counter(grams)
     covered = end = 0
-    for start, gram in enumerate(grams):
+    for start, gram in zip(starts, grams, strict=True):
         if counts[gram] > 1:
             covered += start + window - max(start, end)
             end = start + window
@@ -111,27 +115,31 @@ class TokenTraits:
         The last value is the letters per token without digits, more by the bands' width, to
         be compared with other texts of the language; None if the text is spelled in bytes.
         """
-        ids = self.encoder.encode(text)
-        ids = ids[self.counted[ids]]
+        ids, counts = np.unique(self.encoder.encode(text), return_counts=True)
+        counted = self.counted[ids]
+        ids, counts = ids[counted], counts[counted]
         if not len(ids):
             return "other", 0.0, 0.0, 0.0, True, None
-        share = np.unique(ids, return_counts=True)[1] / len(ids)
+        size = int(counts.sum())
+        share = counts / size
         entropy = max(0.0, float(-(share * np.log2(share)).sum()))
         scripts = self.script[ids]
-        script = SCRIPTS[np.bincount(scripts[scripts >= 0], minlength=1).argmax()] \
-            if (scripts >= 0).any() else "other"
-        letters = float(self.letters[ids].sum() / len(ids))
-        in_bytes = float(self.encoder.is_byte[ids].mean())
-        width = band_width(len(ids))
+        known = scripts >= 0
+        script = SCRIPTS[np.bincount(scripts[known], counts[known]).argmax()] if known.any() else "other"
+        in_letters = self.letters[ids] * counts
+        letters = float(in_letters.sum() / size)
+        in_bytes = float(counts[self.encoder.is_byte[ids]].sum() / size)
+        width = band_width(size)
         least, most, bytes_most = BANDS[script][0] / width, BANDS[script][1] * width, BANDS[script][2] * width
-        kept = letters <= most and entropy * width >= min(ENTROPY_FLOOR[0], ENTROPY_FLOOR[1] * np.log2(len(ids)))
+        kept = letters <= most and entropy * width >= min(ENTROPY_FLOOR[0], ENTROPY_FLOOR[1] * np.log2(size))
         if in_bytes > bytes_most:
             shown = "".join(text.split())
             kept = kept and sum(map(str.isalpha, shown)) > len(shown) / 2
         else:
             kept = kept and letters >= least
-        plain = ids[~self.digits[ids]]
-        compared = float(self.letters[plain].mean() * width) if len(plain) and in_bytes <= bytes_most else None
+        plain = ~self.digits[ids]
+        compared = float(in_letters[plain].sum() / counts[plain].sum() * width) \
+            if plain.any() and in_bytes <= bytes_most else None
         return script, letters, in_bytes, entropy, bool(kept), compared
 
 
@@ -166,11 +174,12 @@ def judge_documents(docs: DataFrame, model_path: str, key: str = "doc_id",
         rows = []
         for text in batch.column(1).to_pylist():
             text = text or ""
-            words = _WORD.findall(text)
+            # Bytes are split at the same six characters as the word pattern, str at more.
+            words = text.encode().split()
             repeated = repeated_words(words)
             failed = len(words) < 10 or 100 * repeated > 20 * len(words)
             script, letters, in_bytes, entropy, kept, compared = traits.measure(text)
-            rows.append((len(words), sum(map(len, words)), sum(map(text.count, _SYMBOLS)),
+            rows.append((len(words), len(text) - sum(map(text.count, _BETWEEN_WORDS)), sum(map(text.count, _SYMBOLS)),
                          repeated_lines(text), repeated, failed, kept and not failed,
                          script, letters, in_bytes, entropy, compared))
         return dict(zip([*names, "compared"], zip(*rows, strict=True), strict=True)) | {

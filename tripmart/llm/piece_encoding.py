@@ -7,6 +7,9 @@ word, or if it is compatible with the last token of the prefix before it: two
 tokens are compatible when merging their joined text gives back exactly those
 two. The ids are then read off the table from the end backwards.
 
+Most words need no such walk: where each character fits one byte, compiled code
+for byte pairs makes the same merges in the same order, much faster.
+
 Texts are cut where no piece can reach across, before each run of spaces, and
 the ids of recent words are kept in a table of bounded size.
 """
@@ -16,12 +19,14 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +85,37 @@ class PieceEncoder:
         # Neighbouring characters within pieces: words are cut between any others.
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.parts = Recent(lambda x: array("i", self.encode_word(x)).tobytes(), PARTS_KEPT)
-        self.words = Recent(self._encode_parts, WORDS_KEPT)
+        # In Latin-1 a character is one byte; those without a piece are spelled in UTF-8, as ASCII is.
+        self.charset = "latin-1" if self.letters.issuperset(map(chr, range(128, 256))) else "ascii"
+        self.merge = self._byte_merger()
+        self.words = Recent(self._encode_new if self.merge else self._encode_parts, WORDS_KEPT)
+
+    def _byte_merger(self) -> Callable[[bytes], list[int]] | None:
+        """Merges a word given as one byte for each character; None if its ids could differ.
+
+        Pieces of several spaces are left out, so the word may have one space, at its start.
+        """
+        ranks = {bytes([c]): i for c, i in enumerate(self.byte_ids)}
+        longer = []
+        for piece, i in self.ids.items():
+            try:
+                data = piece.replace(SPACE, " ").encode(self.charset)
+            except UnicodeEncodeError:
+                continue
+            if b"  " not in data:
+                ranks[data] = i
+                if len(data) > 1:
+                    longer.append((i, self.rank[piece], data))
+        longer.sort()
+        if any(a[1] >= b[1] for a, b in zip(longer, longer[1:], strict=False)):
+            return None
+        merge = tiktoken.Encoding("pieces", pat_str=".+", mergeable_ranks=ranks,
+                                  special_tokens={})._core_bpe.encode_single_piece
+        # A text that is a piece is taken whole, so merging must lead to each piece; behind a
+        # byte that no piece holds, it is merged step by step.
+        if any(merge(b"\0" + data) != [ranks[b"\0"], i] for i, _, data in longer):
+            return None
+        return merge
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging leaves of a short text: best rank first, then leftmost."""
@@ -103,6 +138,13 @@ class PieceEncoder:
         self.fits[piece][before] = found
         return found
 
+    def _encode_new(self, word: str) -> bytes:
+        """Ids of a word with a space before it."""
+        try:
+            return array("i", self.merge(b" " + word.encode(self.charset))).tobytes()
+        except UnicodeEncodeError:
+            return self._encode_parts(word)
+
     def _encode_parts(self, word: str) -> bytes:
         """Ids of a word with a space before it, from its letters and its other characters."""
         if word.isalpha():
